@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some queries return, used to test them.
+
+Each constant is one query over the source tables registered as views under their names.
+"""
+
+ALL: dict[str, str] = {}
