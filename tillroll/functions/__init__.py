@@ -3,6 +3,7 @@
 from tillroll.functions.dates import (
     DATE_FORMS,
     date_form,
+    date_form_name,
     date_parts,
     lookback,
     normalize_timestamps,
@@ -15,6 +16,7 @@ from tillroll.functions.casts import round_to_long
 __all__ = [
     "DATE_FORMS",
     "date_form",
+    "date_form_name",
     "date_parts",
     "default_key",
     "exact_money",

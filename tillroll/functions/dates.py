@@ -27,16 +27,25 @@ def _strip_outer_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def date_form(text: Column) -> Column:
-    """Index (1, 2 or 3) of the first layout the trimmed text matches, else null."""
+def _first_match(text: Column, values: list) -> Column:
     s = _strip_outer_space(text)
     expr = None
-    for i, (_, pattern) in enumerate(DATE_FORMS, start=1):
+    for value, (_, pattern) in zip(values, DATE_FORMS):
         cond = s.rlike(pattern)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
     return expr
 
 
+def date_form(text: Column) -> Column:
+    """Index (1, 2 or 3) of the first layout the trimmed text matches, else null."""
+    return _first_match(text, [1, 2, 3])
+
+
+def date_form_name(text: Column) -> Column:
+    """Name of the first layout the trimmed text matches, else null."""
+    return _first_match(text, [name for name, _ in DATE_FORMS])
+
+
 def normalize_timestamps(text: Column) -> Column:
     """Parse a mixed-layout invoice date into ``timestamp_ntz``; null when it names no time.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import DATE_FORMS, date_form, fold_case, money_total, normalize_timestamps
+from tillroll.functions import date_form_name, fold_case, money_total, normalize_timestamps
 from tillroll.functions.money import MONEY
 from tillroll.operators.staging import is_valid_sale
 from tillroll.sources.staged import RAW_COLUMNS
@@ -143,8 +143,7 @@ def fact_orphan_keys(fact: DataFrame, customers: DataFrame, products: DataFrame,
 def invoice_date_formats(raw: DataFrame) -> DataFrame:
     """Rows per accepted date layout ('none' if no layout, 'null' for null), parsed and padded."""
     text = F.col("InvoiceDate").cast("string")
-    labels = F.element_at(F.array(*[F.lit(name) for name, _ in DATE_FORMS]), date_form(text))
-    form = F.when(text.isNull(), F.lit("null")).otherwise(F.coalesce(labels, F.lit("none")))
+    form = F.when(text.isNull(), F.lit("null")).otherwise(F.coalesce(date_form_name(text), F.lit("none")))
     padded = text.isNotNull() & (F.regexp_replace(text, r"^\s+|\s+$", "") != text)
     rows = raw.select(form.alias("form"), normalize_timestamps(text).isNotNull().alias("parsed"), padded.alias("padded"))
     return rows.groupBy("form").agg(
