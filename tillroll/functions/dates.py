@@ -23,8 +23,12 @@ DATE_FORMS = [
 CENTURY_PIVOT = 70
 
 
+# Characters removed from both ends of a date text before matching.
+OUTER_SPACE = " \t\n\r\f\u000b"
+
+
 def _strip_outer_space(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(OUTER_SPACE))
 
 
 def _first_match(text: Column, values: list) -> Column:
@@ -49,32 +53,38 @@ def date_form_name(text: Column) -> Column:
 def normalize_timestamps(text: Column) -> Column:
     """Parse a mixed-layout invoice date into ``timestamp_ntz``; null when it names no time.
 
-    One classification (at most three anchored matches) and one split replace a regular
-    expression per field, which keeps the per-row cost low on large scans.
+    The layout (at most three anchored matches) and the split into numeric parts are computed
+    once per row and bound to a lambda variable, so every use below reads them instead of
+    re-running the regular expressions. That matters where Spark does not eliminate common
+    subexpressions, as in a null filter pushed below the projection or a grouping key.
     """
-    s = _strip_outer_space(text)
-    form = date_form(text)
-    parts = F.split(s, r"[/ :-]")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    two_digit = part(3)
-    year = (
-        F.when(form == 1, F.when(two_digit < CENTURY_PIVOT, two_digit + 2000).otherwise(two_digit + 1900))
-        .when(form == 2, part(3))
-        .when(form == 3, part(1))
+    packed = F.array(
+        F.struct(date_form(text).alias("form"), F.split(_strip_outer_space(text), r"[/ :-]").alias("parts"))
     )
-    month = F.when(form == 3, part(2)).otherwise(part(1))
-    day = F.when(form == 3, part(3)).otherwise(part(2))
-    hour = part(4)
-    minute = part(5)
-    second = F.when(form == 3, part(6)).otherwise(F.lit(0))
-    in_range = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    return F.when(
-        form.isNotNull() & in_range,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    ).cast("timestamp_ntz")
+
+    def build(row: Column) -> Column:
+        form, parts = row["form"], row["parts"]
+
+        def part(i: int) -> Column:
+            return F.try_element_at(parts, F.lit(i)).try_cast("int")
+
+        two_digit = part(3)
+        year = (
+            F.when(form == 1, F.when(two_digit < CENTURY_PIVOT, two_digit + 2000).otherwise(two_digit + 1900))
+            .when(form == 2, part(3))
+            .when(form == 3, part(1))
+        )
+        month = F.when(form == 3, part(2)).otherwise(part(1))
+        day = F.when(form == 3, part(3)).otherwise(part(2))
+        hour = part(4)
+        minute = part(5)
+        second = F.when(form == 3, part(6)).otherwise(F.lit(0))
+        in_range = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
+        return F.when(
+            form.isNotNull() & in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+        )
+
+    return F.try_element_at(F.transform(packed, build), F.lit(1)).cast("timestamp_ntz")
 
 
 def date_parts(ts: Column) -> dict[str, Column]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import OUTER_SPACE
 from tillroll.functions import date_form_name, fold_case, money_total, normalize_timestamps
 from tillroll.functions.money import MONEY
 from tillroll.operators.staging import is_valid_sale
@@ -144,7 +145,7 @@ def invoice_date_formats(raw: DataFrame) -> DataFrame:
     """Rows per accepted date layout ('none' if no layout, 'null' for null), parsed and padded."""
     text = F.col("InvoiceDate").cast("string")
     form = F.when(text.isNull(), F.lit("null")).otherwise(F.coalesce(date_form_name(text), F.lit("none")))
-    padded = text.isNotNull() & (F.regexp_replace(text, r"^\s+|\s+$", "") != text)
+    padded = text.isNotNull() & (F.trim(text, F.lit(OUTER_SPACE)) != text)
     rows = raw.select(form.alias("form"), normalize_timestamps(text).isNotNull().alias("parsed"), padded.alias("padded"))
     return rows.groupBy("form").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),

@@ -9,7 +9,7 @@ MD5 encoding as the library, so keys agree value for value.
 # Shared steps: date parsing, staging, sale lines, dimensions and the fact.
 _STAR = r"""
 d0 AS (
-  SELECT *, regexp_replace(InvoiceDate, '^\s+|\s+$', '', 'g') AS _d FROM raw_invoices
+  SELECT *, trim(InvoiceDate, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS _d FROM raw_invoices
 ), d1 AS (
   SELECT *,
     CASE WHEN regexp_full_match(_d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}') THEN 1
@@ -142,7 +142,7 @@ SELECT CASE WHEN _raw_date IS NULL THEN 'null' WHEN _form = 1 THEN 'M/D/YY H:MM'
             WHEN _form = 2 THEN 'M/D/YYYY H:MM' WHEN _form = 3 THEN 'YYYY-MM-DD H:MM:SS' ELSE 'none' END AS form,
   CAST(count(*) AS BIGINT) AS lines,
   CAST(count(invoice_datetime) AS BIGINT) AS parsed,
-  CAST(count(*) FILTER (WHERE regexp_replace(_raw_date, '^\s+|\s+$', '', 'g') <> _raw_date) AS BIGINT) AS padded
+  CAST(count(*) FILTER (WHERE trim(_raw_date, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> _raw_date) AS BIGINT) AS padded
 FROM stage_invoices GROUP BY 1
 """
 )

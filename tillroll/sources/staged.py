@@ -97,17 +97,13 @@ def _unquote(field: Column) -> Column:
     )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Add the eight typed raw columns and a ``malformed`` flag to a frame with a ``record`` column."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD_PATTERN), 1)
-    shaped = records.withColumn("_fields", fields)
-    well_formed = (F.size("_fields") == 8) & (F.array_join("_fields", ",") == F.col("record"))
-    values = {name: _unquote(F.try_element_at("_fields", F.lit(i + 1))) for i, (name, _) in enumerate(RAW_FIELDS)}
-
+def _parse_fields(fields: Column) -> Column:
+    """The typed raw columns and the ``malformed`` flag of one record's extracted fields."""
+    well_formed = F.size(fields) == 8
     typed = {}
     bad_number = F.lit(False)
-    for name, kind in RAW_FIELDS:
-        v = values[name]
+    for i, (name, kind) in enumerate(RAW_FIELDS):
+        v = _unquote(F.try_element_at(fields, F.lit(i + 1)))
         if kind == "string":
             typed[name] = v
             continue
@@ -116,12 +112,34 @@ def parse_records(records: DataFrame) -> DataFrame:
         parsed = F.when(present & v.rlike(pattern), v.try_cast(kind))
         typed[name] = parsed.cast(kind)
         bad_number = bad_number | (present & parsed.isNull())
-
-    malformed = ~well_formed | (well_formed & bad_number)
-    return shaped.select(
-        *[c for c in records.columns],
+    return F.struct(
         *[typed[name].alias(name) for name in RAW_COLUMNS],
-        F.coalesce(malformed, F.lit(True)).alias("malformed"),
+        F.coalesce(~well_formed | bad_number, F.lit(True)).alias("malformed"),
+    )
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add the eight typed raw columns and a ``malformed`` flag to a frame with a ``record`` column.
+
+    The fields are extracted once per record and bound to a lambda variable, so a filter on
+    ``malformed`` pushed below the projection costs one extraction, not one per field. A
+    record is well formed when it splits into eight fields that, joined again with commas,
+    give back the record exactly (so no stray quote or text was skipped).
+    """
+    record = F.col("record")
+    extracted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    packed = F.array(F.struct(extracted.alias("fields"), record.alias("record")))
+
+    def build(row: Column) -> Column:
+        fields = row["fields"]
+        exact = F.array_join(fields, ",") == row["record"]
+        parsed = _parse_fields(fields)
+        return parsed.withField("malformed", parsed["malformed"] | ~F.coalesce(exact, F.lit(False)))
+
+    parsed = F.try_element_at(F.transform(packed, build), F.lit(1)).alias("_parsed")
+    with_struct = records.select(*records.columns, parsed)
+    return with_struct.select(
+        *records.columns, *[F.col(f"_parsed.{name}").alias(name) for name in RAW_COLUMNS], F.col("_parsed.malformed")
     )
 
 
