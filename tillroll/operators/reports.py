@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import money_total
+from tillroll.functions import exact_money, money_total
 from tillroll.functions.money import MONEY
 
 REPORT_CUSTOMER_COLUMNS = ["country", "iso", "total_invoices", "total_revenue"]
@@ -46,14 +46,39 @@ def report_product_invoices(fact: DataFrame, products: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_quantity_sold"), "stock_code", "description", "product_key")
 
 
-def report_year_invoices(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def _with_calendar_parts(fact: DataFrame, keys: list, calendar: DataFrame | None) -> DataFrame:
+    """Fact reduced to one row per (timestamp, ``keys``...), with its year and month.
+
+    With a ``calendar``, year and month come from joining it on ``datetime_id`` (after the
+    reduction, so the join sees far fewer rows). Without one, they are computed from the
+    timestamp itself: equal to the join when the calendar holds every fact timestamp, as the
+    calendar built from the same staged rows does, and one shuffle cheaper.
+    """
+    reduced = fact.groupBy("datetime_id", *keys).agg(
+        F.count("invoice_no").alias("lines"), money_total("total").alias("revenue")
+    )
+    if calendar is not None:
+        return reduced.join(calendar.select("datetime_id", "year", "month"), "datetime_id", "inner")
+    return reduced.withColumn("year", F.year("datetime_id").cast("bigint")).withColumn(
+        "month", F.month("datetime_id").cast("bigint")
+    )
+
+
+def report_year_invoices(fact: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Distinct invoices and revenue per calendar year and month of the invoice time.
 
-    The fact is first reduced to one row per (timestamp, invoice), typically many lines
-    fewer, before it meets the calendar; months without sales are absent.
+    Months without sales are absent. See ``_with_calendar_parts`` for when ``calendar`` may
+    be omitted.
     """
-    per_invoice = fact.groupBy("datetime_id", "invoice_no").agg(money_total("total").alias("revenue"))
-    joined = per_invoice.join(calendar.select("datetime_id", "year", "month"), "datetime_id", "inner")
+    if calendar is None:
+        joined = fact.select(
+            F.year("datetime_id").cast("bigint").alias("year"),
+            F.month("datetime_id").cast("bigint").alias("month"),
+            "invoice_no",
+            exact_money("total").alias("revenue"),
+        )
+    else:
+        joined = _with_calendar_parts(fact, ["invoice_no"], calendar)
     report = joined.groupBy("year", "month").agg(
         F.count_distinct("invoice_no").alias("num_invoices"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
@@ -96,17 +121,15 @@ def _single_window(*order):
     return Window.orderBy(*order)
 
 
-def revenue_by_country_month(fact: DataFrame, customers: DataFrame, calendar: DataFrame) -> DataFrame:
+def revenue_by_country_month(
+    fact: DataFrame, customers: DataFrame, calendar: DataFrame | None = None
+) -> DataFrame:
     """Lines, distinct invoices and revenue per customer country, ISO code and month.
 
     Reduced to one row per (customer key, timestamp, invoice) before the dimension joins.
     """
-    per_invoice = fact.groupBy("customer_key", "datetime_id", "invoice_no").agg(
-        F.count("invoice_no").alias("lines"), money_total("total").alias("revenue")
-    )
-    joined = per_invoice.join(
-        customers.select("customer_key", "country", "iso"), "customer_key", "inner"
-    ).join(calendar.select("datetime_id", "year", "month"), "datetime_id", "inner")
+    per_invoice = _with_calendar_parts(fact, ["customer_key", "invoice_no"], calendar)
+    joined = per_invoice.join(customers.select("customer_key", "country", "iso"), "customer_key", "inner")
     report = joined.groupBy("country", "iso", "year", "month").agg(
         F.sum("lines").alias("lines"),
         F.count_distinct("invoice_no").alias("invoices"),

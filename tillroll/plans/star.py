@@ -63,7 +63,9 @@ class RetailStar:
 
     @cached_property
     def report_year(self) -> DataFrame:
-        return reports.report_year_invoices(self.fact, self.dim_datetime)
+        # The calendar is built from the same staged rows, so it holds every fact timestamp
+        # and year and month can be read from the timestamp without joining it.
+        return reports.report_year_invoices(self.fact)
 
 
 def stage_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,4 +126,4 @@ def top_products(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame
 def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, invoices and revenue per customer country and month."""
     s = RetailStar.from_folder(spark, source_dir)
-    return reports.revenue_by_country_month(s.fact, s.dim_customer, s.dim_datetime)
+    return reports.revenue_by_country_month(s.fact, s.dim_customer)
