@@ -1,9 +1,9 @@
-"""Queries against their DuckDB reference SQL on the sales tables, including the odd copy."""
+"""Queries against their DuckDB SQL on the sales tables, including the odd copy."""
 
 import pytest
 
 from compare import assert_same_rows
-from tillroll.plans import audits, ingest, reference_sql, star
+from tillroll.plans import audits, ingest, duckdb_sql, star
 
 QUERIES = {
     "stage_invoices": star.stage_invoices,
@@ -34,6 +34,6 @@ QUERIES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_duckdb_sql(spark, data_root, folder, name):
     source = f"{data_root}/{folder}"
-    assert_same_rows(QUERIES[name](spark, source), source, reference_sql.ALL[name])
+    assert_same_rows(QUERIES[name](spark, source), source, duckdb_sql.ALL[name])

@@ -1,4 +1,4 @@
-"""Queries without reference SQL: checked against brute force, exact counts or a round trip."""
+"""Queries without DuckDB SQL: checked against brute force, exact counts or a round trip."""
 
 import datetime as dt
 import gzip

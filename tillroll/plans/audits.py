@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tillroll.functions import money_total
+from tillroll.functions import exact_money, money_total
 from tillroll.functions.money import MONEY
 from tillroll.operators import profiles
 from tillroll.operators.approx import approx_distinct_by
@@ -106,8 +106,14 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_invoices_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue by month with a sketch-based distinct invoice count (exact below 1,000)."""
     s = RetailStar.from_folder(spark, source_dir)
-    per_invoice = s.fact.groupBy("datetime_id", "invoice_no").agg(money_total("total").alias("revenue"))
-    dated = per_invoice.join(s.dim_datetime.select("datetime_id", "year", "month"), "datetime_id", "inner")
+    # The calendar comes from the same staged rows, so year and month are read from the
+    # fact's timestamp instead of joining it.
+    dated = s.fact.select(
+        F.year("datetime_id").cast("bigint").alias("year"),
+        F.month("datetime_id").cast("bigint").alias("month"),
+        "invoice_no",
+        exact_money("total").alias("revenue"),
+    )
     report = approx_distinct_by(
         dated,
         ["year", "month"],
