@@ -36,26 +36,31 @@ def current_records(store: TableStore) -> DataFrame:
 def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of upload rows to the ingest tables."""
     uploads = batch.dropDuplicates(["file_name", "staged_at"])
-    parsed = parse_records(split_records(uploads))
+    # The parsed records feed the quarantine, the log and the index; keep them for the
+    # batch's duration instead of parsing the uploads once per output.
+    parsed = parse_records(split_records(uploads)).persist()
     bad = parsed.where("malformed").groupBy("file_name", "staged_at").agg(
         F.min(F.struct("record_number", "record")).alias("first_bad")
     )
     good = uploads.select("file_name", "staged_at").join(bad, ["file_name", "staged_at"], "left_anti")
     latest_good = good.groupBy("file_name").agg(F.max("staged_at").alias("staged_at"))
-    tag = f"{batch_id:012d}"
-    store.append(
-        bad.select("file_name", "staged_at", "first_bad.record_number", F.col("first_bad.record").alias("record")),
-        QUARANTINE,
-        tag,
-    )
-    store.append(
-        parsed.join(latest_good, ["file_name", "staged_at"], "left_semi").select(
-            "file_name", "staged_at", "record_number", *RAW_COLUMNS
-        ),
-        RECORDS,
-        tag,
-    )
-    store.append(latest_good, UPLOADS, tag)
+    try:
+        tag = f"{batch_id:012d}"
+        store.append(
+            bad.select("file_name", "staged_at", "first_bad.record_number", F.col("first_bad.record").alias("record")),
+            QUARANTINE,
+            tag,
+        )
+        store.append(
+            parsed.join(latest_good, ["file_name", "staged_at"], "left_semi").select(
+                "file_name", "staged_at", "record_number", *RAW_COLUMNS
+            ),
+            RECORDS,
+            tag,
+        )
+        store.append(latest_good, UPLOADS, tag)
+    finally:
+        parsed.unpersist()
     store.replace(current_records(store), RESULT)
 
 
