@@ -14,6 +14,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +91,18 @@ def patterns(text: str, start: int, end: int) -> list[str]:
     return ([f"{left[1]} {left[2]} _"] if left else []) + ([f"{left[2]} _ {right[1]}"] if left and right else [])
 
 
+def without(text: str | None, spans: str | None) -> str | None:
+    """The text with its kind in place of each span; spans that overlap are masked as one, by the first one's kind."""
+    if not text or not spans:
+        return text
+    out, done = [], 0
+    for kind, start, end in (x.split(":") for x in spans.split(",")):
+        if int(start) >= done:
+            out += [text[done : int(start)], f"[{kind.upper()}]"]
+        done = max(done, int(end))
+    return "".join([*out, text[done:]])
+
+
 def joined(spans: list[Span]) -> str:
     return ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
 
@@ -152,3 +165,17 @@ def find_personal_data(docs: DataFrame, **options) -> DataFrame:
     extra = F.transform(F.coalesce("more", F.array()), lambda x: F.struct(x["start"].alias("start"), F.array_position(order, x["kind"]).alias("k"), x["end"].alias("end")))
     spans = F.transform(F.array_sort(F.concat(span, extra)), lambda x: F.concat_ws(":", order[(x["k"] - 1).cast("int")], x["start"], x["end"]))
     return found.join(more, "doc_id", "left").select("doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_join(spans, ",")).alias("spans"), F.size(F.coalesce("more", F.array())).cast("long").alias("n_learned"))
+
+
+def masked(docs: DataFrame, **options) -> DataFrame:
+    """The same rows and columns, with ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]`` in place of each identifier; ``n_chars``, where there is such a column, follows the text."""
+    spans = saved(find_personal_data(docs, **options).where("spans != ''").select("doc_id", F.col("spans").alias("_spans")).distinct())
+
+    @F.pandas_udf("string")
+    def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([without(t, s) for t, s in zip(texts, spans, strict=True)])
+
+    found = docs.join(spans, docs["doc_id"].cast("long") == spans["doc_id"], "left").select(*(docs[c] for c in docs.columns), "_spans")
+    text = F.when(F.col("_spans").isNotNull(), mask("text", F.when(F.col("_spans").isNotNull(), F.col("_spans")))).otherwise(F.col("text"))
+    changed = {"text": text} | ({"n_chars": F.when(F.col("_spans").isNotNull(), F.length(text)).otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {})
+    return found.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))

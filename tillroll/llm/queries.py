@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.llm import fertility, mixing, packing, personal
+from tillroll.llm import fertility, jaccard, mixing, packing, personal
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,6 +21,11 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fertility.judged(documents(spark, sf_dir)).drop("text", "source", "n_chars")
 
 
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, by shared word shingles."""
+    return jaccard.similar_documents(documents(spark, sf_dir))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents to draw, with order and repetitions, for a flatter mix of sources."""
     return mixing.mixed(documents(spark, sf_dir)).select("doc_id", "source", "epoch", "position", "weight", "repeats")
