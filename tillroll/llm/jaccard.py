@@ -243,7 +243,8 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5) -
     nodes = saved(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")))
     tiled = saved(tiles(leading_shingles(docs, size, similarity, common), similarity)).join(nodes, "node")
     tiled = saved(reduced(tiled.select("tile", "doc_id", "n_shingles", "bitmap"), similarity))
-    members = docs.select(F.col("doc_id").cast("long"), "text").join(tiled, "doc_id").select("tile", "doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").hint("merge")  # not a broadcast: the tiles grow with the documents
+    members = texts.join(tiled, "doc_id").select("tile", "doc_id", "text")
     found = components(saved(verified(members, size, similarity).distinct()))
     named = saved(nodes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("node", F.coalesce("component", "doc_id").alias("component_id")))
     return sets.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -252,4 +253,4 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5) -
 def without_near_copies(docs: DataFrame, **options) -> DataFrame:
     """The rows of one document of each group of similar ones, that with the smallest doc_id."""
     copies = similar_documents(docs, **options).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(saved(copies), "doc_id", "left_anti").select(docs.columns)
+    return docs.hint("merge").join(saved(copies), "doc_id", "left_anti").select(docs.columns)

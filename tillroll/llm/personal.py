@@ -175,7 +175,7 @@ def masked(docs: DataFrame, **options) -> DataFrame:
     def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([without(t, s) for t, s in zip(texts, spans, strict=True)])
 
-    found = docs.join(spans, docs["doc_id"].cast("long") == spans["doc_id"], "left").select(*(docs[c] for c in docs.columns), "_spans")
+    found = docs.hint("merge").join(spans, docs["doc_id"].cast("long") == spans["doc_id"], "left").select(*(docs[c] for c in docs.columns), "_spans")
     text = F.when(F.col("_spans").isNotNull(), mask("text", F.when(F.col("_spans").isNotNull(), F.col("_spans")))).otherwise(F.col("text"))
     changed = {"text": text} | ({"n_chars": F.when(F.col("_spans").isNotNull(), F.length(text)).otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {})
     return found.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
