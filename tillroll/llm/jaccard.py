@@ -149,10 +149,10 @@ def tiles(leading: DataFrame, similarity: float) -> DataFrame:
     return leading.repartition("key").mapInArrow(run, "tile long, node long").distinct()
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], column: str, content: str = "text") -> Iterator[pa.Table]:
-    """Tables of about a chunk that don't part equal values of a sorted column."""
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, content: str | None = "text") -> Iterator[pa.Table]:
+    """Tables of about a chunk, or without ``content`` of a batch, that don't part equal values of a sorted column."""
     held: list[pa.RecordBatch] = []
-    for batch in tx.chunks(batches, content):
+    for batch in tx.chunks(batches, content) if content else filter(len, batches):
         value = np.asarray(batch[column])
         cut = int(np.argmax(value == value[-1]))
         if cut:

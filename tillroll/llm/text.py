@@ -22,6 +22,7 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -83,11 +84,13 @@ class Words(NamedTuple):
     first: np.ndarray  # each text's first word; one more at the end
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
-    """lower: A-Z count as a-z; all else stays as it is."""
+def words(column: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """lower: A-Z count as a-z; all else stays as it is. plain: all of ASCII but letters and digits parts words."""
     data, offsets = utf8(column)
     if lower:
         data = _LOWER[data]
+    if plain:
+        data = _PLAIN[data]
     inside = ~_BLANK[data]
     border = np.ones(len(data) + 1, bool)
     border[1:] = ~inside
