@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import fertility, jaccard, mixing, packing, personal
+from tillroll.llm import fertility, jaccard, language, mixing, packing, passages, personal, scoring, vectors
+from tillroll.llm import toxicity as toxic
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,6 +27,31 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard.similar_documents(documents(spark, sf_dir))
 
 
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links to near duplicates and its group."""
+    return vectors.near_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log-probability under a word model and a subword attention model."""
+    return scoring.scored(documents(spark, sf_dir))
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labels."""
+    return toxic.toxicity(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of every document without passages of 400 bytes that occur more than once."""
+    return passages.remove_repeats(documents(spark, sf_dir)).drop("kept")
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, learned from the labelled ones."""
+    return language.identify_languages(documents(spark, sf_dir))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents to draw, with order and repetitions, for a flatter mix of sources."""
     return mixing.mixed(documents(spark, sf_dir)).select("doc_id", "source", "epoch", "position", "weight", "repeats")
