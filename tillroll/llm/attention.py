@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-WINDOW, STRIDE, WIDTH = 32, 24, 24  # a window scores its last STRIDE places; the others are context
+WINDOW, STRIDE, WIDTH = 16, 12, 24  # a window scores its last STRIDE places; the others are context
 _AGE = np.arange(WINDOW - STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
 _PAST = _AGE >= 0
 
@@ -37,14 +37,17 @@ class Tables(NamedTuple):
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural logarithms for the classes in targets, one for each scored place."""
+        inputs = inputs.astype(np.int32)
         last = inputs[:, -STRIDE:]
-        weight = self.match[last[:, :, None], inputs[:, None, :]] * self.age
-        weight /= weight.sum(axis=2, keepdims=True)
-        logits = weight @ self.carried[inputs]
-        logits += self.own[last]
-        hit = np.take_along_axis(logits, targets[:, :, None], 2)[:, :, 0]
+        weight = self.match.ravel().take((last * np.int32(len(self.match)))[:, :, None] + inputs[:, None, :])
+        weight *= self.age
+        weight /= (weight @ np.ones(WINDOW, np.float32))[:, :, None]
+        logits = weight @ self.carried.take(inputs, axis=0)
+        logits += self.own.take(last, axis=0)
+        n = logits.shape[-1]
+        hit = logits.ravel().take(np.arange(0, logits.size, n) + targets.ravel())
         np.exp(logits, out=logits)
-        return hit - np.log(logits.sum(axis=2))
+        return (hit - np.log(logits.reshape(-1, n) @ np.ones(n, np.float32))).reshape(targets.shape)
 
 
 def trained(inputs: np.ndarray, targets: np.ndarray, classes: int, steps: int = 400, batch: int = 128, rate: float = 0.01) -> Tables:

@@ -34,11 +34,10 @@ BLOCK_WORDS, BLOCK_DOCS = 4_000_000, 60_000
 
 
 def _subwords(tokenizer: str, folder: str | None) -> tuple[tx.Subwords, int]:
-    from tokenizers import Tokenizer
+    import sentencepiece
 
-    model = Tokenizer.from_file(tx.tokenizer_file(tokenizer, folder))
-    model.encode_special_tokens = True
-    return tx.Subwords(lambda x: [e.ids for e in model.encode_batch([" " + w for w in x], add_special_tokens=False)]), model.get_vocab_size()
+    model = sentencepiece.SentencePieceProcessor(model_file=tx.tokenizer_file(tokenizer, folder))
+    return tx.Subwords(lambda x: model.encode(x, num_threads=1)), model.get_piece_size()
 
 
 def _ended(ids: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +161,7 @@ def classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return own, np.log10((counts + 1) / np.bincount(own, counts + 1, CLASSES)[own])
 
 
-def scored(docs: DataFrame, folds: int = 7, held_out: int = 2, tokenizer: str = "byte_bpe_50k.json", folder: str | None = None) -> DataFrame:
+def scored(docs: DataFrame, folds: int = 7, held_out: int = 2, tokenizer: str = "piece_bpe_32k.model", folder: str | None = None) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every row; learns from all folds but one."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (fold(F.col("doc_id"), folds) != held_out).alias("train"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -146,7 +147,7 @@ class Subwords:
             self._forget()
         distinct, where, back = np.unique(w.hash, return_index=True, return_inverse=True)
         keys, known = distinct.tolist(), self.known
-        row = np.fromiter((known.get(k, -1) for k in keys), np.int64, len(keys))
+        row = np.fromiter(map(known.get, keys, repeat(-1)), np.int64, len(keys))
         if len(new := np.flatnonzero(row < 0)):
             raw = w.data.tobytes()
             ids = self.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(w.start[where[new]].tolist(), w.end[where[new]].tolist(), strict=True)])
@@ -155,7 +156,7 @@ class Subwords:
             self.at, self.n = self._room(self.at, len(known) + len(new)), self._room(self.n, len(known) + len(new))
             self.n[row[new]], self.at[row[new]] = sizes, self.used + np.cumsum(sizes) - sizes
             self.flat = self._room(self.flat, self.used + int(sizes.sum()))
-            self.flat[self.used : self.used + int(sizes.sum())] = np.fromiter((i for x in ids for i in x), np.int32, int(sizes.sum()))
+            self.flat[self.used : self.used + int(sizes.sum())] = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
             self.used += int(sizes.sum())
             known.update(zip((keys[i] for i in new.tolist()), row[new].tolist(), strict=True))
         row = row[back]
