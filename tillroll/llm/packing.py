@@ -14,8 +14,9 @@ groups costs next to nothing.
 
 from __future__ import annotations
 
+import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,16 +31,40 @@ GROUP = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _encoder(file: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes words many at a time: a special token between them takes less than a call for each."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(file)
+    mark = next(iter(model.get_added_tokens_decoder().items()))
+
+    def encode(words: list[str]) -> list[list[int]]:
+        out: list = [None if mark[1].content not in w else model.encode(w, add_special_tokens=False).ids for w in words]
+        rest = [i for i, x in enumerate(out) if x is None]
+        texts = [mark[1].content.join(words[i] for i in rest[k : k + 256]) for k in range(0, len(rest), 256)]
+        flat = [y for e in model.encode_batch_fast(texts, add_special_tokens=False) for y in (*e.ids, mark[0])]
+        start = 0
+        for i in rest:
+            end = flat.index(mark[0], start)
+            out[i], start = flat[start:end], end + 1
+        return out
+
+    return encode
+
+
 def tokenized_pieces(docs: DataFrame, capacity: int = 4096, tokenizer: str = "word_bpe_49k.json", end_id: int = 1, folder: str | None = None) -> DataFrame:
-    """One row per piece of a document: its place in the document, length and checksum of the ids (little-endian, 32 bits). A null text is an empty one: the end id alone."""
+    """One row per piece of a document: its place in the document, length and checksum of the ids (little-endian, 32 bits).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+    A null text is an empty one: the end id alone. The tokenizer must ignore case, part words at white
+    space, and part points and commas from ASCII letters and digits next to them.
+    """
 
-        model = Tokenizer.from_file(tx.tokenizer_file(tokenizer, folder))
-        subwords = tx.Subwords(lambda x: [e.ids for e in model.encode_batch(x, add_special_tokens=False)])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = tx.Subwords(_encoder(tx.tokenizer_file(tokenizer, folder)))
         for chunk in tx.chunks(batches):
-            w = tx.words(chunk["text"])
+            special = b"<|" in tx.utf8(chunk["text"])[0].tobytes()  # these are told apart by case
+            w = tx.words(chunk["text"], lower=not special, stops=True)
             ids, sizes = subwords.of(w)
             at = np.concatenate([[0], np.cumsum(sizes)])[w.first]
             ids = ids.astype("<u4")

@@ -24,6 +24,7 @@ _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
+_STOP_KIND = np.array([-1 if chr(b) in ".," else b < 128 and chr(b).isalnum() for b in range(256)], np.int8)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -85,20 +86,23 @@ class Words(NamedTuple):
     first: np.ndarray  # each text's first word; one more at the end
 
 
-def words(column: pa.Array, lower: bool = False, plain: bool = False) -> Words:
-    """lower: A-Z count as a-z; all else stays as it is. plain: all of ASCII but letters and digits parts words."""
+def words(column: pa.Array, lower: bool = False, plain: bool = False, stops: bool = False) -> Words:
+    """lower: A-Z count as a-z; all else stays as it is. plain: all of ASCII but letters and digits parts words. stops: runs of points and commas next to these are words too."""
     data, offsets = utf8(column)
     if lower:
         data = _LOWER[data]
     if plain:
         data = _PLAIN[data]
-    inside = ~_BLANK[data]
+    inside, cuts = ~_BLANK[data], offsets
+    if stops:
+        kind = _STOP_KIND[data]
+        cuts = np.concatenate([offsets, np.flatnonzero(kind[1:] * kind[:-1] < 0) + 1])
     border = np.ones(len(data) + 1, bool)
     border[1:] = ~inside
-    border[offsets] = True
+    border[cuts] = True
     start = np.flatnonzero(inside & border[:-1])
     border[:-1] = ~inside
-    border[offsets] = True
+    border[cuts] = True
     border[-1] = True
     end = np.flatnonzero(inside & border[1:]) + 1
     doc = np.searchsorted(offsets, start, "right") - 1
