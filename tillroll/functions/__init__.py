@@ -5,6 +5,7 @@ from tillroll.functions.dates import (
     date_form,
     date_form_name,
     date_parts,
+    local_time,
     lookback,
     normalize_timestamps,
     weekday_number,
@@ -21,6 +22,7 @@ __all__ = [
     "default_key",
     "exact_money",
     "fold_case",
+    "local_time",
     "lookback",
     "money_total",
     "normalize_timestamps",

@@ -8,6 +8,8 @@ failing the job or rolling into the next month.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -103,6 +105,11 @@ def weekday_number(ts: Column) -> Column:
     return (F.dayofweek(ts) - 1).cast("bigint")
 
 
+def local_time(value: datetime) -> Column:
+    """A parameter without time zone as a literal that no session zone shifts."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def lookback(as_of: Column, hours: int | Column) -> Column:
     """``as_of`` moved back by a number of hours."""
     h = hours if isinstance(hours, Column) else F.lit(int(hours))

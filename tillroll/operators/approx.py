@@ -1,10 +1,9 @@
-"""Approximate distinct counts that stay exact for small groups.
+"""Approximate distinct counts that are exact for small groups.
 
-A HyperLogLog sketch per group (``hll_sketch_agg``) is built map-side and merged, so the
-shuffle carries one small sketch per group and task instead of every distinct value. With
-``lg_k = 14`` the relative standard error is about 0.8%, so a 5% error is a six-sigma event.
-Groups whose estimate is below ``exact_below`` are then counted exactly in a second, cheap
-pass over only their rows: such a group holds at most a few thousand distinct values.
+A theta sketch per group is built map-side and merged, so the shuffle carries one sketch of
+bounded size per group and task instead of every distinct value. A sketch keeps up to
+``2 ** lg_entries`` hashes and counts exactly until it is full; beyond that its relative
+standard error is ``2 ** (-lg_entries / 2)``, 0.8% by default.
 """
 
 from __future__ import annotations
@@ -12,10 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_LG_K = 14
-# Groups estimated below this are recounted exactly; it sits far above 100 so that any
-# group whose true count is below 100 is recounted whatever the estimate's error.
-EXACT_BELOW = 1000
+LG_ENTRIES = 14
 
 
 def approx_distinct_by(
@@ -24,24 +20,8 @@ def approx_distinct_by(
     value: str,
     name: str,
     extra_aggs: list[Column] = (),
-    lg_k: int = SKETCH_LG_K,
-    exact_below: int = EXACT_BELOW,
+    lg_entries: int = LG_ENTRIES,
 ) -> DataFrame:
     """Per group: an estimate of the distinct non-null ``value``s (``name``), plus ``extra_aggs``."""
-    sketched = df.groupBy(*groups).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias("_estimate"), *extra_aggs
-    )
-    small = sketched.where(F.col("_estimate") < exact_below).select(*groups)
-    exact = (
-        df.where(F.col(value).isNotNull())
-        .join(small, [df[g].eqNullSafe(small[g]) for g in groups], "left_semi")
-        .groupBy(*groups)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    cond = [sketched[g].eqNullSafe(exact[g]) for g in groups]
-    joined = sketched.join(exact, cond, "left")
-    return joined.select(
-        *[sketched[g] for g in groups],
-        F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias(name),
-        *[sketched[c] for c in sketched.columns if c not in groups and c != "_estimate"],
-    )
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(F.col(value), lg_entries))
+    return df.groupBy(*groups).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(name), *extra_aggs)

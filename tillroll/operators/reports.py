@@ -117,7 +117,7 @@ def top_products(product_report: DataFrame, n: int = 10) -> DataFrame:
 def _single_window(*order):
     from pyspark.sql import Window
 
-    # The window runs over at most n rows, after the limit.
+    # Only for few rows: after a limit, or one per customer.
     return Window.orderBy(*order)
 
 
@@ -144,3 +144,34 @@ def revenue_by_country_month(
         F.col("invoices").cast("bigint"),
         F.col("revenue").cast("double"),
     ).orderBy("country", "iso", "year", "month")
+
+
+def revenue_by_customer(lines: DataFrame) -> DataFrame:
+    """Lines, distinct invoices and revenue per known customer, largest revenue first.
+
+    Counts dated and described sale lines under any country spelling; equal revenues share a rank.
+    """
+    sold = lines.where("customer_id is not null and invoice_datetime is not null and description is not null")
+    per_invoice = sold.groupBy("customer_id", "invoice_no").agg(F.count("*").alias("lines"), money_total("line_total").alias("revenue"))
+    report = per_invoice.groupBy("customer_id").agg(
+        F.sum("lines").cast("bigint").alias("lines"), F.count("invoice_no").alias("invoices"), F.sum("revenue").cast(MONEY).alias("revenue")
+    )
+    rank = F.rank().over(_single_window(F.desc("revenue"))).cast("bigint").alias("revenue_rank")
+    return report.select(rank, "customer_id", "lines", "invoices", F.col("revenue").cast("double").alias("revenue")).orderBy(F.desc("revenue"), "customer_id")
+
+
+def cancellation_rate_by_month(lines: DataFrame, staged: DataFrame) -> DataFrame:
+    """Lines and revenue of negative quantities beside the month's sales; a rate is null without sales."""
+
+    def monthly(df: DataFrame, amount, name: str) -> DataFrame:
+        ts = F.col("invoice_datetime")
+        return df.groupBy(F.year(ts).cast("bigint").alias("year"), F.month(ts).cast("bigint").alias("month")).agg(
+            F.count("*").alias(f"{name}_lines"), money_total(amount).cast("double").alias(f"{name}_revenue")
+        )
+
+    sales = monthly(lines.where("invoice_datetime is not null and description is not null"), F.col("line_total"), "sale")
+    returned = F.coalesce(-F.col("quantity") * F.col("unit_price"), F.lit(0.0))
+    cancelled = monthly(staged.where("quantity < 0 and invoice_datetime is not null"), returned, "cancelled")
+    both = sales.join(cancelled, ["year", "month"], "full").fillna(0)
+    rates = [F.when(F.col(f"sale_{x}") != 0, F.col(f"cancelled_{x}") / F.col(f"sale_{x}")).alias(n) for x, n in (("lines", "line_rate"), ("revenue", "revenue_rate"))]
+    return both.select("year", "month", "sale_lines", "sale_revenue", "cancelled_lines", "cancelled_revenue", *rates).orderBy("year", "month")

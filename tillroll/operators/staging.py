@@ -29,7 +29,8 @@ def stage_invoices(raw: DataFrame) -> DataFrame:
         F.col("StockCode").cast("string").alias("stock_code"),
         F.col("Description").cast("string").alias("description"),
         F.col("Quantity").cast("bigint").alias("quantity"),
-        normalize_timestamps(F.col("InvoiceDate").cast("string")).alias("invoice_datetime"),
+        # Through explode, so that filters on the date don't parse it a second time.
+        F.explode(F.array(normalize_timestamps(F.col("InvoiceDate").cast("string")))).alias("invoice_datetime"),
         F.col("UnitPrice").cast("double").alias("unit_price"),
         round_to_long(F.col("CustomerID").cast("double")).alias("customer_id"),
         F.col("Country").cast("string").alias("country"),

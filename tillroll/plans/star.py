@@ -127,3 +127,14 @@ def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, invoices and revenue per customer country and month."""
     s = RetailStar.from_folder(spark, source_dir)
     return reports.revenue_by_country_month(s.fact, s.dim_customer)
+
+
+def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known customers by revenue, to find the wholesale accounts."""
+    return reports.revenue_by_customer(RetailStar.from_folder(spark, source_dir).lines)
+
+
+def cancellation_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each month's sales is cancelled or written off."""
+    star_ = RetailStar.from_folder(spark, source_dir)
+    return reports.cancellation_rate_by_month(star_.lines, star_.staged)

@@ -20,6 +20,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import local_time
+
 # One field: a quoted text with doubled quotes inside, or unquoted text without commas or
 # quotes. The record is matched with a comma put in front, so every match carries its
 # leading comma and none is empty (an empty match would make the scan skip a character,
@@ -214,7 +216,7 @@ def load_audit(
     joined = names.join(per_file, "file_name", "left")
     parsed = F.coalesce(F.col("row_parsed"), F.lit(0)).cast("bigint")
     failed = F.coalesce(F.col("bad"), F.lit(0)) > 0
-    when = load_time if isinstance(load_time, Column) else F.lit(load_time)
+    when = load_time if isinstance(load_time, Column) else local_time(load_time)
     return joined.select(
         "file_name",
         F.when(failed, F.lit("LOAD_FAILED")).otherwise(F.lit("LOADED")).alias("status"),
