@@ -2,7 +2,9 @@
 
 Every byte goes that a string of ``length`` bytes covers which also starts anywhere else. Each such
 string holds an anchor, the short run of bytes with the smallest hash in it, so equal strings meet at
-equal anchors. The strings with the same anchor make up one segment of a text. Segments that agree as a
+equal anchors. So that few different texts meet, an anchor includes the bytes on one side of that run, up
+to half of the rest: any string reaches so far on one side at least. The strings with the same anchor
+make up one segment of a text. Segments that agree as a
 whole are repeated throughout. Where different segments meet at an anchor, one of each kind goes to a
 shard, whose suffix array shows the strings that begin alike for the whole length.
 """
@@ -28,6 +30,7 @@ RUNS = "array<struct<start: long, n: long>>"
 
 def segments(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """One row per segment: hashes of anchor and segment, and the starts (first and number) of its strings."""
+    half = (length - gram) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in tx.chunks(batches):
@@ -45,10 +48,12 @@ def segments(docs: DataFrame, length: int, gram: int) -> DataFrame:
             if not len(start):
                 continue
             anchor = anchor[start]
-            first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-            n, anchor, start = np.diff(np.append(first, len(start))), anchor[first], start[first]
+            right = start >= anchor - (length - gram - half)
+            first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (right[1:] != right[:-1])))
+            n, anchor, start, right = np.diff(np.append(first, len(start))), anchor[first], start[first], right[first]
+            key = tx.mix(spans.of(np.where(right, anchor, anchor - half), anchor + gram + np.where(right, half, 0)) + right.astype(np.uint64))
             whole = tx.mix(spans.of(start, start + n - 1 + length) + (anchor - start).astype(np.uint64))
-            own = [spans.of(anchor, anchor + gram).view(np.int64), whole.view(np.int64), np.asarray(chunk["doc_id"])[doc[start]], start - offsets[doc[start]], n]
+            own = [key.view(np.int64), whole.view(np.int64), np.asarray(chunk["doc_id"])[doc[start]], start - offsets[doc[start]], n]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in own], names=SEGMENT)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ", ".join(f"{c} long" for c in SEGMENT))
