@@ -61,7 +61,7 @@ def tokenized_pieces(docs: DataFrame, capacity: int = 4096, tokenizer: str = "wo
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = tx.Subwords(_encoder(tx.tokenizer_file(tokenizer, folder)))
+        subwords = tx.Subwords(_encoder(tx.tokenizer_file(tokenizer, folder)), 600_000)
         for chunk in tx.chunks(batches):
             special = b"<|" in tx.utf8(chunk["text"])[0].tobytes()  # these are told apart by case
             w = tx.words(chunk["text"], lower=not special, stops=True)
@@ -81,26 +81,25 @@ def tokenized_pieces(docs: DataFrame, capacity: int = 4096, tokenizer: str = "wo
 
 def best_fit(length: np.ndarray, capacity: np.ndarray, weight: np.ndarray, rule: str) -> np.ndarray:
     """The sequence of each piece, longest first."""
-    out = np.zeros(len(length), np.int64)
-    free, name, opened = np.zeros((256, 3)), np.zeros(256, np.int64), 0
-    used = 0
-    for i in np.argsort(-length, kind="stable"):
+    out, share = np.zeros(len(length), np.int64), weight / capacity**2
+    free, name, opened, used = np.zeros((3, 256)), np.zeros(256, np.int64), 0, 0
+    for i in np.argsort(-length, kind="stable").tolist():
         demand = np.array([length[i], 1.0, float(length[i]) ** 2])
-        left = free[:used] - demand
-        fits = np.flatnonzero((left >= 0).all(axis=1))
+        left = free[:, :used] - demand[:, None]
+        fits = np.flatnonzero((left[0] >= 0) & (left[1] >= 0) & (left[2] >= 0))
         if len(fits):
-            score = ((left[fits] / capacity) ** 2) @ weight if rule == "norm" else -(free[fits] * demand / capacity**2) @ weight
+            score = share @ left[:, fits] ** 2 if rule == "norm" else -(share * demand) @ free[:, fits]
             k = fits[np.argmin(score)]
         else:
-            if used == len(free):
-                free, name = np.concatenate([free, np.zeros_like(free)]), np.concatenate([name, np.zeros_like(name)])
+            if used == len(name):
+                free, name = np.concatenate([free, np.zeros_like(free)], axis=1), np.concatenate([name, np.zeros_like(name)])
             k, used, opened = used, used + 1, opened + 1
-            free[k], name[k] = capacity, opened - 1
-        free[k] -= demand
+            free[:, k], name[k] = capacity, opened - 1
+        free[:, k] -= demand
         out[i] = name[k]
-        if (free[k] < 1).any():  # full: the last open one takes its row
+        if (free[:, k] < 1).any():  # full: the last open one takes its place
             used -= 1
-            free[k], name[k] = free[used], name[used]
+            free[:, k], name[k] = free[:, used], name[used]
     return out
 
 
