@@ -44,18 +44,26 @@ def forms(w: tx.Words) -> list[np.ndarray]:
     return [w.hash, *(spans.of(w.start, np.minimum(w.end, w.start + n)) for n in (5, 4))]
 
 
-def lexicon(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Hashes of forms in at least 1 % of the toxic texts and five times as frequent there as in others."""
-    w = tx.words(texts, lower=True, plain=True)
-    own = forms(w)
-    key, n = np.unique(np.concatenate(own), return_inverse=True)
-    pair = np.unique(n * len(texts) + np.tile(w.doc, len(own)))
-    word, bad = pair // len(texts), toxic[pair % len(texts)]
-    hit, miss = np.bincount(word[bad], minlength=len(key)), np.bincount(word[~bad], minlength=len(key))
-    rate, other = hit / max(1, toxic.sum()), (miss + 0.5) / max(1, (~toxic).sum())
-    odds = np.where((hit >= 4) & (rate >= 0.01), rate / other, 0)
-    best = np.argsort(-odds, kind="stable")[:LEXICON_WORDS]
-    return np.sort(key[best[odds[best] >= 5]])
+def lexicon(sample: DataFrame) -> np.ndarray:
+    """Hashes of forms in at least 1 % of the toxic texts and five times as frequent there as in others.
+
+    sample: text and label (1: toxic). Only the chosen hashes reach the driver.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in tx.chunks(batches):
+            w = tx.words(chunk["text"], lower=True, plain=True)
+            own, toxic = forms(w), np.asarray(chunk["label"]) > 0.5
+            key, n = np.unique(np.concatenate(own), return_inverse=True)
+            pair = np.unique(n * len(chunk) + np.tile(w.doc, len(own)))
+            word, bad = pair // len(chunk), toxic[pair % len(chunk)]
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *(pa.array(np.bincount(word[x], minlength=len(key)), pa.int64()) for x in (bad, ~bad))], names=["key", "hit", "miss"])
+
+    toxic, others = sample.agg(F.count_if(F.col("label") > 0.5), F.count_if(F.col("label") <= 0.5)).first()
+    counts = sample.mapInArrow(run, "key long, hit long, miss long").groupBy("key").agg(F.sum("hit").alias("hit"), F.sum("miss").alias("miss"))
+    odds = (F.col("hit") / max(1, toxic)) / ((F.col("miss") + 0.5) / max(1, others))
+    best = counts.where((F.col("hit") >= 4) & (F.col("hit") >= 0.01 * toxic) & (odds >= 5)).orderBy(odds.desc(), "key").limit(LEXICON_WORDS)
+    return np.sort(np.array([r["key"] for r in best.collect()], np.int64).view(np.uint64))
 
 
 def features(docs: DataFrame, words: np.ndarray) -> DataFrame:
@@ -87,8 +95,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int =
     own = labels.where("toxic is not null").where(fold(F.col("doc_id"), folds) != held_out).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("double").alias("label")).dropDuplicates(["doc_id"])
     part = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(10))
     first = bounded(own.where(part < 3), LEXICON_ROWS, "doc_id")
-    sample = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(first), "doc_id").select("text", "label").toArrow()
-    words = lexicon(sample["text"].combine_chunks(), np.asarray(sample["label"]) > 0.5) if len(sample) else np.zeros(0, np.uint64)
+    words = lexicon(saved(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(first), "doc_id").select("text", "label")))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(saved(features(docs, words)))
     known = saved(rows.join(F.broadcast(bounded(own.where(part >= 3), MODEL_ROWS, "doc_id")), "doc_id").select("doc_id", *FEATURES, "label")).coalesce(4)
     known = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
