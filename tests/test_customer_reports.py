@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tillroll.operators import approx, reports
+from tillroll.operators import approx, customers, reports
 from tillroll.plans import ingest
 
 
@@ -31,3 +31,24 @@ def test_times_keep_their_clock_in_any_zone(spark):
         assert [r.last_load_time for r in ingest.recent_loads(history, as_of=at).collect()] == [at]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+LINES = "invoice_no string, description string, invoice_datetime timestamp_ntz, customer_id long, line_total double"
+
+
+def test_retention_by_cohort(spark):
+    jan, mar, feb = dt.datetime(2020, 12, 31, 23), dt.datetime(2021, 2, 1), dt.datetime(2021, 1, 5)
+    rows = [("1", "a", jan, 1, 2.0), ("1", "a", jan, 1, 2.0), ("2", "a", jan, 2, 1.0), ("3", "a", mar, 1, 5.0), ("4", "a", feb, 3, 1.0), ("5", None, jan, 3, 9.0), ("6", "a", None, 3, 9.0), ("7", "a", jan, None, 9.0)]
+    got = [tuple(r) for r in customers.retention_by_cohort(spark.createDataFrame(rows, LINES)).collect()]
+    assert got == [(2020, 12, 0, 2, 2, 1.0, 5.0), (2020, 12, 2, 2, 1, 0.5, 5.0), (2021, 1, 0, 1, 1, 1.0, 1.0)]
+    assert customers.retention_by_cohort(spark.createDataFrame([], LINES)).count() == 0
+
+
+def test_scores_match_counting_by_hand(spark):
+    rows = [(str(k % (1 + c % 4)), "a", dt.datetime(2021, 1, 1 + c * 7 % 20), c, float(c % 6)) for c in range(120) for k in range(3)]
+    got = customers.rfm_scores(customers.activity(spark.createDataFrame(rows, LINES))).collect()
+    assert len(got) == 120
+    for r in got:
+        worse = [sum(o.recency_days > r.recency_days for o in got), sum(o.invoices < r.invoices for o in got), sum(o.revenue < r.revenue for o in got)]
+        assert [r.recency_score, r.frequency_score, r.monetary_score] == [1 + 5 * w // 120 for w in worse]
+    assert customers.rfm_scores(customers.activity(spark.createDataFrame([], LINES))).count() == 0

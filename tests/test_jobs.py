@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators.quality import QualityGateError
 from tillroll.plans import ingest, jobs
 from tillroll.plans.star import RetailStar
 from tillroll.sources.staged import EmptyStageError
@@ -57,7 +58,7 @@ def test_build_twice_gives_identical_tables(spark, data_root, scratch_dir):
         first = {r.table_name: r.row_count for r in jobs.build_star_schema(spark, source).collect()}
         from tillroll.sources.store import open_store
 
-        store = open_store(spark, source)
+        store = open_store(spark, source, "star")
         before = {t: rows(store.read(t)) for t in jobs.STAR_TABLES}
         second = {r.table_name: r.row_count for r in jobs.build_star_schema(spark, source).collect()}
         assert first == second
@@ -106,3 +107,57 @@ def test_streams_equal_batch_and_survive_restart(spark, data_root, scratch_dir):
         assert rows(stream_ingest.stream_ingest_invoice_files(spark, source)) == rows(good)
     finally:
         spark.conf.unset("tillroll.warehouse.dir")
+
+
+def test_merge_after_a_rebuild_and_after_a_stop(spark, data_root, scratch_dir):
+    source = f"{data_root}/odd"
+    raw, country = (spark.read.parquet(f"{source}/{t}.parquet") for t in ("raw_invoices", "country"))
+    first, batch = (raw.where(F.pmod(F.xxhash64(*raw.columns), F.lit(2)) == k) for k in (0, 1))
+    store = TableStore(spark, scratch_dir)
+    jobs.write_star(store, RetailStar(first, country))
+    # A merge that stopped after its first table.
+    fresh = RetailStar(batch, country).dim_customer
+    added = fresh.join(store.read("dim_customer"), "customer_key", "left_anti").select(fresh.columns)
+    store.append_to_version(added, "dim_customer", "b1")
+    merged = rows(jobs.merge_batch(store, batch, country, "b1"))
+    jobs.write_star(store, RetailStar(raw, country), merged=["b1"])
+    assert rows(jobs.merge_batch(store, batch, country, "b1")) == merged
+
+
+def test_uploads_listed_again_count_once(spark, scratch_dir):
+    t = dt.datetime(2024, 1, 1)
+    store = TableStore(spark, scratch_dir)
+    batches = [
+        [("one.csv", t, ONE.encode()), ("bad.csv", t, BROKEN.encode())],
+        [("one.csv", t, ONE.encode()), ("bad.csv", t, BROKEN.encode()), ("two.csv", t, TWO.encode())],
+        [("two.csv", t + dt.timedelta(days=1), ONE.encode())],
+    ]
+    for i in (0, 1, 1, 2):  # the second batch is repeated, as after a stop
+        stream_ingest.ingest_batch(store, spark.createDataFrame(batches[i], STAGED_FILES_SCHEMA), i)
+    got = sorted((r.file_name, r.record_number, r.InvoiceNo) for r in stream_ingest.current_records(store).collect())
+    assert got == [("one.csv", 1, "1"), ("one.csv", 2, "1"), ("two.csv", 1, "1"), ("two.csv", 2, "1")]
+    assert store.read(stream_ingest.QUARANTINE).count() == 1
+
+
+def test_reports_follow_their_tables_after_the_whole_job(spark, data_root, scratch_dir):
+    spark.conf.set("tillroll.warehouse.dir", scratch_dir)
+    try:
+        source = f"{data_root}/sf0.001"
+        want = RetailStar.from_folder(spark, source)
+        name = spark.read.parquet(f"{source}/staged_files.parquet").agg(F.min("file_name")).first()[0]
+        try:
+            jobs.run_retail_job(spark, source, [name], min_rows=0)
+        except QualityGateError:
+            pass  # the file's own flaws; its tables are written all the same
+        got = {r.table_name: r.row_count for r in jobs.refresh_reports(spark, source).collect()}
+        assert got["report_year_invoices"] == want.report_year.count()
+        assert got["report_product_invoices"] == want.report_product.count()
+
+        updated = rows(stream_ingest.update_reports_from_uploads(spark, source))
+        records = stream_ingest.stream_ingest_invoice_files(spark, source)
+        assert updated == rows(RetailStar(records, want.country).report_year)
+        loads = ingest.recent_audited_loads(spark, source, hours=24 * 365, n=3).collect()
+        assert len(loads) == 3 and loads[0].last_load_time >= loads[1].last_load_time >= loads[2].last_load_time
+        assert ingest.recent_audited_loads(spark, source, "raw_invoices").count() == 0
+    finally:
+        spark.conf.unset("tillroll.warehouse.dir")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import exact_money, money_total
 from tillroll.functions.money import MONEY
+from tillroll.operators.customers import known_sales, with_smaller
 
 REPORT_CUSTOMER_COLUMNS = ["country", "iso", "total_invoices", "total_revenue"]
 REPORT_PRODUCT_COLUMNS = ["product_key", "stock_code", "description", "total_quantity_sold"]
@@ -91,11 +92,6 @@ def report_year_invoices(fact: DataFrame, calendar: DataFrame | None = None) ->
     ).orderBy("year", "month")
 
 
-def order_report(report: DataFrame, keys: list) -> DataFrame:
-    """Sort a stored report on read; stored order is not kept by tables."""
-    return report.orderBy(*keys)
-
-
 def top_products(product_report: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` product versions with most units sold, ranked 1 to ``n``.
 
@@ -117,7 +113,7 @@ def top_products(product_report: DataFrame, n: int = 10) -> DataFrame:
 def _single_window(*order):
     from pyspark.sql import Window
 
-    # Only for few rows: after a limit, or one per customer.
+    # Only for few rows, after a limit.
     return Window.orderBy(*order)
 
 
@@ -151,13 +147,12 @@ def revenue_by_customer(lines: DataFrame) -> DataFrame:
 
     Counts dated and described sale lines under any country spelling; equal revenues share a rank.
     """
-    sold = lines.where("customer_id is not null and invoice_datetime is not null and description is not null")
-    per_invoice = sold.groupBy("customer_id", "invoice_no").agg(F.count("*").alias("lines"), money_total("line_total").alias("revenue"))
+    per_invoice = known_sales(lines).groupBy("customer_id", "invoice_no").agg(F.count("*").alias("lines"), money_total("line_total").alias("revenue"))
     report = per_invoice.groupBy("customer_id").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.count("invoice_no").alias("invoices"), F.sum("revenue").cast(MONEY).alias("revenue")
     )
-    rank = F.rank().over(_single_window(F.desc("revenue"))).cast("bigint").alias("revenue_rank")
-    return report.select(rank, "customer_id", "lines", "invoices", F.col("revenue").cast("double").alias("revenue")).orderBy(F.desc("revenue"), "customer_id")
+    ranked = with_smaller(report.withColumn("_rank_by", -F.col("revenue")), "_rank_by", "_better")
+    return ranked.select((F.col("_better") + 1).cast("bigint").alias("revenue_rank"), "customer_id", "lines", "invoices", F.col("revenue").cast("double").alias("revenue")).orderBy(F.desc("revenue"), "customer_id")
 
 
 def cancellation_rate_by_month(lines: DataFrame, staged: DataFrame) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import reports, staging, star
+from tillroll.operators import customers, reports, staging, star
+from tillroll.sources.store import TableStore, open_store
 from tillroll.sources.tables import scan_table
 
+STAR_TABLES = ["dim_customer", "dim_product", "dim_datetime", "fct_invoices"]
+REPORT_TABLES = ["report_customer_invoices", "report_product_invoices", "report_year_invoices"]
+
 
 class RetailStar:
     """Lazily built views of one retail dataset: staging, dimensions, fact and reports.
@@ -68,6 +73,30 @@ class RetailStar:
         return reports.report_year_invoices(self.fact)
 
 
+def write_star(store: TableStore, s: RetailStar, merged: Iterable[str] = ()) -> None:
+    """Register the staged views and write the three dimensions and the fact, each in full.
+
+    ``merged`` names the batches whose lines ``s`` already holds, so that merging one of them
+    again changes nothing.
+    """
+    merged = list(merged)
+    s.staged.createOrReplaceTempView("stage_invoices")
+    s.staged_country.createOrReplaceTempView("stage_country")
+    s.lines.createOrReplaceTempView("invoice_lines")
+    store.replace(s.dim_customer, "dim_customer", merged)
+    store.replace(s.dim_product, "dim_product", merged)
+    store.replace(s.dim_datetime, "dim_datetime", merged)
+    store.replace(s.fact, "fct_invoices", merged)
+
+
+def write_reports(store: TableStore) -> None:
+    """Rebuild the three reports from the stored star tables, each replaced in full."""
+    fact = store.read("fct_invoices")
+    store.replace(reports.report_customer_invoices(fact, store.read("dim_customer")), "report_customer_invoices")
+    store.replace(reports.report_product_invoices(fact, store.read("dim_product")), "report_product_invoices")
+    store.replace(reports.report_year_invoices(fact, store.read("dim_datetime")), "report_year_invoices")
+
+
 def stage_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw invoices renamed, cast and date-parsed; one row per raw row."""
     return RetailStar.from_folder(spark, source_dir).staged
@@ -138,3 +167,14 @@ def cancellation_rate_by_month(spark: SparkSession, source_dir: str) -> DataFram
     """How much of each month's sales is cancelled or written off."""
     star_ = RetailStar.from_folder(spark, source_dir)
     return reports.cancellation_rate_by_month(star_.lines, star_.staged)
+
+
+def customer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers won in a month come back in later months, and what they spend."""
+    return customers.retention_by_cohort(RetailStar.from_folder(spark, source_dir).lines)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known customers scored on how recently, how often and for how much they bought."""
+    activity = customers.activity(RetailStar.from_folder(spark, source_dir).lines)
+    return customers.rfm_scores(open_store(spark, source_dir).replace(activity, "customer_activity"))

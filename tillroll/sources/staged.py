@@ -205,25 +205,28 @@ def load_audit(
     A file with any malformed record loads nothing ('LOAD_FAILED'); its first malformed
     record in file order is reported. Header-only and LF-ended files are 'LOADED' with 0.
     """
-    uploads = latest_uploads(staged_files, file_names)
-    records = parse_records(split_records(uploads))
-    per_file = records.groupBy("file_name").agg(
+    when = load_time if isinstance(load_time, Column) else local_time(load_time)
+    return audited(latest_uploads(staged_files, file_names), when)
+
+
+def audited(uploads: DataFrame, load_time: Column) -> DataFrame:
+    """Outcome of loading each upload on its own; see ``load_audit``. uploads: distinct by name and time."""
+    keys = ["file_name", "staged_at"]
+    per_file = parse_records(split_records(uploads)).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_parsed"),
         F.count_if("malformed").alias("bad"),
         F.min(F.when(F.col("malformed"), F.struct("record_number", "record"))).alias("first_bad"),
     )
-    names = uploads.select("file_name")
-    joined = names.join(per_file, "file_name", "left")
+    joined = uploads.select(*keys).join(per_file, keys, "left")
     parsed = F.coalesce(F.col("row_parsed"), F.lit(0)).cast("bigint")
     failed = F.coalesce(F.col("bad"), F.lit(0)) > 0
-    when = load_time if isinstance(load_time, Column) else local_time(load_time)
     return joined.select(
         "file_name",
         F.when(failed, F.lit("LOAD_FAILED")).otherwise(F.lit("LOADED")).alias("status"),
         F.when(failed, F.lit(0).cast("bigint")).otherwise(parsed).alias("row_count"),
         parsed.alias("row_parsed"),
         F.col("first_bad.record").alias("first_error_message"),
-        when.cast("timestamp_ntz").alias("last_load_time"),
+        load_time.cast("timestamp_ntz").alias("last_load_time"),
     )
 
 

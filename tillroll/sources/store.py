@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -78,13 +79,17 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed data under {self.location(name)}")
         return self.spark.read.parquet(*batches)
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new complete version of ``name`` and return it read back."""
+    def replace(self, df: DataFrame, name: str, batches: Iterable[str] = ()) -> DataFrame:
+        """Write ``df`` as a new complete version of ``name`` and return it read back.
+
+        ``batches`` are ids whose rows ``df`` already holds. They are recorded, as empty batches,
+        before the version can be seen.
+        """
         version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.location(name)}/{version}")
+        path = f"{self.location(name)}/{version}"
+        for batch_id in batches:
+            self.spark.createDataFrame([], df.schema).write.parquet(f"{path}{APPENDS_SUFFIX}/{BATCH_PREFIX}{batch_id}")
+        df.write.mode("errorifexists").parquet(path)
         return self.read(name)
 
     def ensure(self, name: str, schema: StructType) -> None:
@@ -114,6 +119,12 @@ class TableStore:
         base = f"{version}{APPENDS_SUFFIX}" if version is not None else self.location(name)
         return self._exists(f"{base}/{BATCH_PREFIX}{batch_id}/{SUCCESS}")
 
+    def earlier_batches(self, name: str, batch_id: str) -> DataFrame | None:
+        """The batches of an append table whose ids sort before ``batch_id``; None without any."""
+        own = f"{self.location(name)}/{BATCH_PREFIX}{batch_id}"
+        paths = [p for p in self._committed(self.location(name), BATCH_PREFIX) if p < own]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
@@ -140,5 +151,7 @@ def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
     return root
 
 
-def open_store(spark: SparkSession, source_dir: str | None = None) -> TableStore:
-    return TableStore(spark, warehouse_root(spark, source_dir))
+def open_store(spark: SparkSession, source_dir: str | None = None, job: str | None = None) -> TableStore:
+    """The tables of a source folder; a ``job`` has its own, so that jobs don't replace each other's."""
+    root = warehouse_root(spark, source_dir)
+    return TableStore(spark, f"{root}/{job}" if job else root)

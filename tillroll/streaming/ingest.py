@@ -6,8 +6,8 @@ good upload supersedes every earlier upload of its name. State lives in three ap
 tables written once per batch id: the records of good uploads, the index of good uploads
 and the quarantine. Re-running a batch replaces its own folders, and the stream's
 checkpoint records progress, so a restart neither loses nor doubles a record. The result
-table (the records of the latest good upload per name) is rebuilt from the log after each
-batch.
+table (the records of the latest good upload per name) is written from the log once the stream
+has caught up. An upload that an earlier batch recorded is skipped when it is listed again.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans.star import RetailStar, write_reports, write_star
 from tillroll.sources.staged import RAW_COLUMNS, parse_records, split_records
 from tillroll.sources.store import TableStore, open_store
+from tillroll.sources.tables import scan_table
 from tillroll.streaming.sources import checkpoint_location, stream_table
 
 RECORDS = "stream_ingest_records"
@@ -35,7 +37,11 @@ def current_records(store: TableStore) -> DataFrame:
 
 def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of upload rows to the ingest tables."""
+    tag = f"{batch_id:012d}"
     uploads = batch.dropDuplicates(["file_name", "staged_at"])
+    for recorded in (UPLOADS, QUARANTINE):
+        if (seen := store.earlier_batches(recorded, tag)) is not None:
+            uploads = uploads.join(seen.select("file_name", "staged_at"), ["file_name", "staged_at"], "left_anti")
     # The parsed records feed the quarantine, the log and the index; keep them for the
     # batch's duration instead of parsing the uploads once per output.
     parsed = parse_records(split_records(uploads)).persist()
@@ -45,7 +51,6 @@ def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     good = uploads.select("file_name", "staged_at").join(bad, ["file_name", "staged_at"], "left_anti")
     latest_good = good.groupBy("file_name").agg(F.max("staged_at").alias("staged_at"))
     try:
-        tag = f"{batch_id:012d}"
         store.append(
             bad.select("file_name", "staged_at", "first_bad.record_number", F.col("first_bad.record").alias("record")),
             QUARANTINE,
@@ -61,7 +66,6 @@ def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         store.append(latest_good, UPLOADS, tag)
     finally:
         parsed.unpersist()
-    store.replace(current_records(store), RESULT)
 
 
 def stream_ingest_invoice_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,4 +79,13 @@ def stream_ingest_invoice_files(spark: SparkSession, source_dir: str) -> DataFra
         .start()
     )
     query.awaitTermination()
-    return store.read(RESULT)
+    return store.replace(current_records(store), RESULT)
+
+
+def update_reports_from_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in new uploads, then rebuild the star and reports from the records that remain; returns revenue by month."""
+    records = stream_ingest_invoice_files(spark, source_dir).select(*RAW_COLUMNS)
+    store = open_store(spark, source_dir, "uploads")
+    write_star(store, RetailStar(records, scan_table(spark, source_dir, "country")))
+    write_reports(store)
+    return store.read("report_year_invoices").orderBy("year", "month")

@@ -3,9 +3,9 @@
 The stream is staged and filtered like the batch fact, then aggregated per
 (year, month, invoice) in Spark's fault-tolerant state store, with no lateness cut-off, so
 a late invoice still updates its own month. In update mode each micro-batch emits the
-invoices it touched with their cumulative totals; those replace the earlier rows of the
-same invoices in an invoice-level table (so replaying a batch is harmless), and the monthly
-result table is rebuilt from it: distinct invoices and exact revenue per month.
+invoices it touched with their cumulative totals, which are appended to an invoice-level table
+(a replayed batch replaces its own rows). Once the stream has caught up, the monthly result table
+is written from the latest total of each invoice: distinct invoices and exact revenue per month.
 """
 
 from __future__ import annotations
@@ -47,17 +47,14 @@ def monthly(invoices: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(store: TableStore, updates: DataFrame, batch_id: int) -> None:
-    """Replace the touched invoices' totals and rebuild the monthly result."""
-    if store.exists(INVOICE_TOTALS):
-        current = store.read(INVOICE_TOTALS)
-        cond = [current[k].eqNullSafe(updates[k]) for k in KEYS]
-        kept = current.join(updates.select(*KEYS), cond, "left_anti")
-        totals = kept.unionByName(updates)
-    else:
-        totals = updates
-    saved = store.replace(totals, INVOICE_TOTALS)
-    store.replace(monthly(saved), RESULT)
+def record_updates(store: TableStore, updates: DataFrame, batch_id: int) -> None:
+    """Append the touched invoices' new totals; a repeated batch replaces its own rows."""
+    store.append(updates.withColumn("batch", F.lit(batch_id).cast("bigint")), INVOICE_TOTALS, f"{batch_id:012d}")
+
+
+def current_totals(store: TableStore) -> DataFrame:
+    """The latest total of every invoice."""
+    return store.read(INVOICE_TOTALS).groupBy(*KEYS).agg(F.max_by("revenue", "batch").alias("revenue"))
 
 
 def stream_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,10 +64,10 @@ def stream_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     per_invoice = amounts.groupBy(*KEYS).agg(F.sum("amount").cast(MONEY).alias("revenue"))
     query = (
         per_invoice.writeStream.outputMode("update")
-        .foreachBatch(lambda df, i: apply_updates(store, df, i))
+        .foreachBatch(lambda df, i: record_updates(store, df, i))
         .option("checkpointLocation", checkpoint_location(store.root, "stream_revenue_by_month"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store.read(RESULT).orderBy("year", "month")
+    return store.replace(monthly(current_totals(store)), RESULT).orderBy("year", "month")
