@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import exact_money, money_total
+from tillroll.functions import exact_money, fold_case, money_total
 from tillroll.functions.money import MONEY
 from tillroll.operators.customers import known_sales, with_smaller
+from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.star import UNKNOWN_COUNTRY, fact_candidates, lookup_repeats
 
 REPORT_CUSTOMER_COLUMNS = ["country", "iso", "total_invoices", "total_revenue"]
 REPORT_PRODUCT_COLUMNS = ["product_key", "stock_code", "description", "total_quantity_sold"]
@@ -117,29 +119,38 @@ def _single_window(*order):
     return Window.orderBy(*order)
 
 
-def revenue_by_country_month(
-    fact: DataFrame, customers: DataFrame, calendar: DataFrame | None = None
-) -> DataFrame:
+def revenue_by_country_month(lines: DataFrame, staged_country: DataFrame) -> DataFrame:
     """Lines, distinct invoices and revenue per customer country, ISO code and month.
 
-    Reduced to one row per (customer key, timestamp, invoice) before the dimension joins.
+    Equal to joining the fact with the customer dimension, but country and ISO code come from
+    each line through the broadcast lookup, so no line is shuffled by its customer. Lines are
+    summed per invoice first, which splits the months of large countries.
     """
-    per_invoice = _with_calendar_parts(fact, ["customer_key", "invoice_no"], calendar)
-    joined = per_invoice.join(customers.select("customer_key", "country", "iso"), "customer_key", "inner")
-    report = joined.groupBy("country", "iso", "year", "month").agg(
-        F.sum("lines").alias("lines"),
-        F.count_distinct("invoice_no").alias("invoices"),
-        F.sum("revenue").cast(MONEY).alias("revenue"),
+    names = staged_country.select(fold_case("country_name").alias("name_folded"), "iso")
+    # A name held by several lookup rows repeats the fact's lines as well as the dimension's members.
+    names = broadcast_if_small(names.join(lookup_repeats(staged_country), "name_folded", "left").select("name_folded", "iso"))
+    sales = fact_candidates(lines)
+    known = F.col("customer_id").isNotNull() & F.col("country").isNotNull()
+    keys = ["country", "iso", "year", "month"]
+    per_invoice = (
+        sales.join(names, (fold_case(sales["country"]) == names["name_folded"]) & sales["customer_id"].isNotNull(), "left")
+        .select(
+            F.when(known, F.col("country")).otherwise(F.lit(UNKNOWN_COUNTRY)).alias("country"),
+            "iso",
+            F.year("invoice_datetime").cast("bigint").alias("year"),
+            F.month("invoice_datetime").cast("bigint").alias("month"),
+            "invoice_no",
+            "line_total",
+        )
+        .groupBy(*keys, "invoice_no")
+        .agg(F.count("invoice_no").alias("lines"), money_total("line_total").alias("revenue"))
     )
-    return report.select(
-        "country",
-        "iso",
-        F.col("year").cast("bigint"),
-        F.col("month").cast("bigint"),
-        F.col("lines").cast("bigint"),
-        F.col("invoices").cast("bigint"),
-        F.col("revenue").cast("double"),
-    ).orderBy("country", "iso", "year", "month")
+    report = per_invoice.groupBy(*keys).agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count("invoice_no").cast("bigint").alias("invoices"),
+        F.sum("revenue").cast(MONEY).cast("double").alias("revenue"),
+    )
+    return report.orderBy(*keys)
 
 
 def revenue_by_customer(lines: DataFrame) -> DataFrame:

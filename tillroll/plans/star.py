@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import customers, reports, staging, star
+from tillroll.operators import customers, reports, returns, staging, star
 from tillroll.sources.store import TableStore, open_store
 from tillroll.sources.tables import scan_table
 
@@ -155,7 +155,7 @@ def top_products(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame
 def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, invoices and revenue per customer country and month."""
     s = RetailStar.from_folder(spark, source_dir)
-    return reports.revenue_by_country_month(s.fact, s.dim_customer)
+    return reports.revenue_by_country_month(s.lines, s.staged_country)
 
 
 def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,6 +169,12 @@ def cancellation_rate_by_month(spark: SparkSession, source_dir: str) -> DataFram
     return reports.cancellation_rate_by_month(star_.lines, star_.staged)
 
 
+def net_revenue_by_sale_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's sales less what customers later returned of them."""
+    star_ = RetailStar.from_folder(spark, source_dir)
+    return returns.net_revenue_by_sale_month(star_.lines, star_.staged)
+
+
 def customer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers won in a month come back in later months, and what they spend."""
     return customers.retention_by_cohort(RetailStar.from_folder(spark, source_dir).lines)

@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import local_time
+from tillroll.operators.joins import broadcast_if_small
 
 # One field: a quoted text with doubled quotes inside, or unquoted text without commas or
 # quotes. The record is matched with a comma put in front, so every match carries its
@@ -45,19 +47,33 @@ RAW_FIELDS = [
 RAW_COLUMNS = [name for name, _ in RAW_FIELDS]
 
 
+def _with_position(uploads: DataFrame) -> DataFrame:
+    """Adds ``_position``, which tells rows apart that are alike: the place in the file they are read from, else in their partition."""
+    try:
+        return uploads.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_position"))
+    except AnalysisException:  # not read from files
+        return uploads.withColumn("_position", F.monotonically_increasing_id())
+
+
 def latest_uploads(staged_files: DataFrame, file_names: Iterable[str] | None = None) -> DataFrame:
     """One row per file name: its upload with the latest ``staged_at``.
 
-    Upload rows listed twice are identical, so any of them serves. The choice is a partial
-    aggregation: each task forwards at most one upload per name.
+    Upload rows listed twice are identical, so any of them serves. Names, times and positions
+    decide which rows are superseded; only these few are sent to the tasks that read the
+    files' contents, which stay where they are read.
     """
     uploads = staged_files
     if file_names is not None:
         uploads = uploads.where(F.col("file_name").isin(list(file_names)))
-    return uploads.groupBy("file_name").agg(
-        F.max("staged_at").alias("staged_at"),
-        F.max_by("content", "staged_at").alias("content"),
+    placed = _with_position(uploads)
+    newest_first = Window.partitionBy("file_name").orderBy(F.desc("staged_at"), "_position")
+    superseded = (
+        placed.select("file_name", "staged_at", "_position")
+        .withColumn("_age", F.row_number().over(newest_first))
+        .where("_age > 1")
+        .select("_position")
     )
+    return placed.join(broadcast_if_small(superseded), "_position", "left_anti").select("file_name", "staged_at", "content")
 
 
 def _text(content: Column) -> Column:
