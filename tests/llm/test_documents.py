@@ -51,11 +51,15 @@ def test_similar_documents_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
-def test_suffix_array_is_sorted():
+def test_suffix_array_and_common_prefixes():
     r = random.Random(3)
     for _ in range(100):
         raw = bytes(r.choice(b"aabc\x00") for _ in range(r.randrange(1, 150)))
-        assert suffixes.suffix_array(np.frombuffer(raw, np.uint8), 1000).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
+        text = np.frombuffer(raw, np.uint8)
+        order = suffixes.suffix_array(text, 1000)
+        assert order.tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
+        shared = suffixes.common_prefixes(text, order)
+        assert shared[order].tolist() == [0, *(len(os.path.commonprefix([raw[a:], raw[b:]])) for a, b in zip(order, order[1:]))]
 
 
 def test_repeated_passages_match_counted_strings(spark):

@@ -4,7 +4,8 @@ A suffix is leftmost-smaller if it is smaller than the next one and the suffix b
 these are sorted, two passes over the first bytes, upwards and downwards, induce the order of all
 others; a pass takes a bucket's suffixes at once instead of one by one. The substrings between
 leftmost-smaller positions are sorted by the same passes and named; the order of the named sequence
-follows from combining ranks of twice as many names each time.
+follows from combining ranks of twice as many names each time. Common prefixes are computed in the
+order of the text.
 """
 
 from __future__ import annotations
@@ -96,12 +97,33 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return induced(text, smaller, first[np.argsort(rank, kind="stable")])
 
 
+def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Permuted common prefixes: at each position, the bytes its suffix shares with the one before it in order.
+
+    Where the neighbours of two positions are neighbours in order too, the prefix is one byte
+    shorter than at the position before. Only the others are searched, by hashes of spans.
+    """
+    size, spans = len(text), SpanHashes(text)
+    before = np.full(size, -1)
+    before[order[1:]] = order[:-1]
+    follows = np.zeros(size, bool)
+    follows[1:] = (before[:-1] >= 0) & (before[1:] == before[:-1] + 1)
+    follows[1:] &= text[:-1] == text[before[:-1]]
+    head = np.flatnonzero(~follows)
+    other = before[head]
+    low, high = np.zeros(len(head), np.int64), np.where(other < 0, 0, size - np.maximum(head, other))
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        same = spans.of(head, head + middle) == spans.of(np.maximum(other, 0), np.maximum(other, 0) + middle)
+        low, high = np.where(same & (other >= 0), middle, low), np.where(same, high, middle - 1)
+    return np.repeat(low + head, np.diff(np.append(head, size))) - np.arange(size)
+
+
 def repeated(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Which of the starts (a flag for each byte; length bytes must follow) have a common prefix of that length with another one."""
     order = suffix_array(text, length)
-    order = order[starts[order]]
-    key = SpanHashes(text).of(order, order + length)
-    same = np.flatnonzero(key[1:] == key[:-1])
+    alike = np.cumsum(common_prefixes(text, order)[order] < length)  # suffixes that begin alike have one number
+    chosen = starts[order]
     out = np.zeros(len(text), bool)
-    out[order[same]] = out[order[same + 1]] = True
+    out[order] = chosen & (np.bincount(alike, chosen)[alike] > 1)
     return out
