@@ -24,15 +24,21 @@ from tillroll.llm.jaccard import whole_groups
 from tillroll.llm.store import saved
 from tillroll.llm.suffixes import repeated
 
-SEGMENT = ["anchor", "segment", "doc_id", "start", "n"]
+SEGMENT = ["anchor", "segment", "doc_id", "start", "n", "seen"]
 RUNS = "array<struct<start: long, n: long>>"
 
 
 def segments(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """One row per segment: hashes of anchor and segment, and the starts (first and number) of its strings."""
+    """One row per segment: hashes of anchor and segment, and the starts (first and number) of its strings.
+
+    A task sums up equal segments: ``seen`` is 2 for the first of several, 1 for a single one. The
+    others, 0, are known to be repeated; they have an anchor of their own, so that a passage that a
+    large share of all texts holds doesn't bring all of them into one task.
+    """
     half = (length - gram) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeats = np.zeros(0, np.uint64)
         for chunk in tx.chunks(batches):
             data, offsets = tx.utf8(chunk["text"])
             if len(data) < length:
@@ -53,7 +59,13 @@ def segments(docs: DataFrame, length: int, gram: int) -> DataFrame:
             n, anchor, start, right = np.diff(np.append(first, len(start))), anchor[first], start[first], right[first]
             key = tx.mix(spans.of(np.where(right, anchor, anchor - half), anchor + gram + np.where(right, half, 0)) + right.astype(np.uint64))
             whole = tx.mix(spans.of(start, start + n - 1 + length) + (anchor - start).astype(np.uint64))
-            own = [key.view(np.int64), whole.view(np.int64), np.asarray(chunk["doc_id"])[doc[start]], start - offsets[doc[start]], n]
+            kinds, leader, back, count = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+            old = np.isin(kinds, repeats)
+            known = old[back] | (leader[back] != np.arange(len(whole)))
+            repeats = np.concatenate([repeats, kinds[(count > 1) & ~old]])
+            ids, place = np.asarray(chunk["doc_id"])[doc[start]], start - offsets[doc[start]]
+            key = np.where(known, tx.mix(whole + tx.mix(ids.astype(np.uint64)) + place.astype(np.uint64)), key)
+            own = [key.view(np.int64), whole.view(np.int64), ids, place, n, np.where(known, 0, np.minimum(count[back], 2))]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in own], names=SEGMENT)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ", ".join(f"{c} long" for c in SEGMENT))
@@ -67,11 +79,16 @@ def meetings(found: DataFrame) -> DataFrame:
         if not held:
             return
         rows = np.concatenate(held, axis=1)
+        known = rows[5] == 0
+        yield pa.RecordBatch.from_arrays([*(pa.array(rows[c, known]) for c in (2, 3, 4)), pa.array(np.ones(known.sum(), bool)), pa.nulls(int(known.sum()), pa.int64())], names=["doc_id", "start", "n", "whole", "shard"])
+        rows = rows[:, ~known]
+        if not rows.size:
+            return
         rows = rows[:, np.lexsort((rows[3], rows[2], rows[1], rows[0]))]
         kind = np.append(True, (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1]))
         meet = np.append(True, rows[0, 1:] != rows[0, :-1])
         of_kind, of_meet = np.cumsum(kind) - 1, np.cumsum(meet) - 1
-        whole = np.bincount(of_kind)[of_kind] > 1
+        whole = np.bincount(of_kind, rows[5])[of_kind] > 1
         mixed = np.bincount(of_meet, kind)[of_meet] > 1
         keep = np.flatnonzero(whole | mixed)
         for i in range(0, len(keep), 1 << 16):
