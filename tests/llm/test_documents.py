@@ -152,8 +152,23 @@ def test_held_out_languages_and_toxicity(spark, data_root):
 
 def test_fertility_rejects_noise_and_keeps_prose(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    good = fertility.judged(docs).join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").where("not base_failed and quality = 1")
-    assert good.where("not kept").count() == 0
+    judged = fertility.judged(docs).join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").where("not base_failed")
+    found = {(r.quality, r.kept) for r in judged.select("quality", "kept").distinct().collect()}
+    assert found == {(0, False), (1, True)}
+
+
+def test_fertility_rejects_short_noise(spark):
+    # made-up junk beside a made-up note
+    names = "river stone market winter garden letter bridge candle harbour meadow copper violin thunder pepper window saddle lantern orchard ribbon barrel anchor feather".split()
+    texts = [
+        " | ".join(names),
+        " ".join(w + "%&#"[i % 3] * 3 for i, w in enumerate(names)),
+        " ".join(random.Random(1).choices(["sale", "now", "buy", "here"], k=60)),
+        "We walked along the harbour before breakfast, and the baker gave us two warm rolls because her oven had finished early that Sunday.",
+    ]
+    got = fertility.judged(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [r.n_pieces < fertility.ENTROPY_FROM for r in got] == [True] * 4
+    assert [(r.base_failed, r.kept) for r in got] == [(False, False)] * 3 + [(False, True)]
 
 
 OPERATORS = {

@@ -3,7 +3,7 @@
 A public subword vocabulary splits ordinary prose into pieces of a typical length, rarely falls back
 to single bytes, and spreads over many different pieces. Junk departs from this: markup and symbol
 noise give very short pieces, foreign or damaged encodings fall back to bytes, and repetition lowers
-the entropy of the pieces. Each language, or else script, has a band for every measure; a document
+the entropy of the pieces. Lists and noise made of symbols are told by the symbols' share. Each language, or else script, has a band for every measure; a document
 outside a band of its own is rejected.
 
 Base rules are counted beside the measures: words, repeated lines, repeated 8-word windows and symbols.
@@ -11,6 +11,7 @@ Base rules are counted beside the measures: words, repeated lines, repeated 8-wo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,13 +27,15 @@ class Band(NamedTuple):
     """What a document must keep to, for the default vocabulary.
 
     Entropy is in bits, for ENTROPY_AT pieces and more. Shorter texts can't reach it: each halving
-    takes ENTROPY_STEP off, and texts under ENTROPY_FROM pieces aren't judged by it.
+    takes ENTROPY_STEP off. Under ENTROPY_FROM pieces the text's length itself bounds the entropy, and
+    the least one is the same share of that bound, log2 of the pieces, as at ENTROPY_FROM.
     """
 
     least_chars: float  # characters per piece
     most_chars: float
     most_bytes: float  # share of pieces that are single bytes
     least_entropy: float
+    most_symbols: float = 0.05  # per character of words; prose with some markup stays under 0.03
 
 
 ENTROPY_AT, ENTROPY_STEP, ENTROPY_FROM = 3000, 0.15, 300
@@ -145,8 +148,10 @@ def judged(docs: DataFrame, bands: dict[str, Band] | None = None, **options) ->
         key = F.when(F.col("lang").isin(own), F.col("lang")).otherwise(key)
     lookup = F.create_map(*[x for k, b in table.items() for x in (F.lit(k), F.array(*map(F.lit, map(float, b))))])
     band = lookup[key]
-    halvings = F.greatest(F.lit(0.0), F.log2(F.lit(float(ENTROPY_AT)) / F.col("n_pieces")))
-    varied = (F.col("n_pieces") < ENTROPY_FROM) | (F.col("entropy") >= band[3] - ENTROPY_STEP * halvings)
-    fits = F.col("chars_per_piece").between(band[0], band[1]) & (F.col("byte_share") <= band[2]) & varied
+    halvings = F.greatest(F.lit(0.0), F.log2(F.lit(float(ENTROPY_AT)) / F.greatest("n_pieces", F.lit(ENTROPY_FROM))))
+    bound = F.least(F.lit(1.0), F.log2(F.col("n_pieces").cast("double")) / math.log2(ENTROPY_FROM))
+    varied = F.col("entropy") >= (band[3] - ENTROPY_STEP * halvings) * bound
+    plain = F.col("n_symbols") <= band[4] * F.col("word_chars")
+    fits = F.col("chars_per_piece").between(band[0], band[1]) & (F.col("byte_share") <= band[2]) & varied & plain
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured(docs, **options).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
