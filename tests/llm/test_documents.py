@@ -62,11 +62,12 @@ def test_suffix_array_and_common_prefixes():
         assert shared[order].tolist() == [0, *(len(os.path.commonprefix([raw[a:], raw[b:]])) for a, b in zip(order, order[1:]))]
 
 
-def test_repeated_passages_match_counted_strings(spark):
+@pytest.mark.parametrize("most", [passages.SHARD, 3])
+def test_repeated_passages_match_counted_strings(spark, most):
     rows, size = invented(60), 14
     raw = {i: (t or "").encode() for i, t in rows}
     seen = collections.Counter(x[k : k + size] for x in raw.values() for k in range(len(x) - size + 1))
-    for r in passages.remove_repeats(frame(spark, rows), size, 4).collect():
+    for r in passages.remove_repeats(frame(spark, rows), size, 4, most).collect():
         x = raw[r.doc_id]
         gone = {j for k in range(len(x) - size + 1) if seen[x[k : k + size]] > 1 for j in range(k, k + size)}
         kept = bytes(b for k, b in enumerate(x) if k not in gone)
@@ -74,6 +75,18 @@ def test_repeated_passages_match_counted_strings(spark):
         assert r.n_spans == sum(k - 1 not in gone for k in gone)
 
 
+def test_passage_in_many_texts_fills_no_shard(spark):
+    r = random.Random(5)
+    own = lambda: "".join(r.choices("abcdefgh ", k=80))
+    shared = own()
+    docs = frame(spark, [(i, own() + shared + own()) for i in range(200)])
+    _, parts = passages.dealt(passages.segments(docs, 40, 8), 20)
+    assert parts.where("crowd is not null").count() >= 200
+    assert parts.groupBy("shard").count().agg(F.max("count")).first()[0] <= 20
+    got = passages.remove_repeats(docs, 40, 8, 20).collect()
+    assert all(80 <= x.n_removed < 90 and x.n_spans == 1 for x in got)
+
+
 def test_word_scores_match_counts(spark):
     rows = invented()
     words = {i: [*WORD.findall((t or "").translate(LOWER)), None] for i, t in rows}

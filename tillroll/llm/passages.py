@@ -7,6 +7,10 @@ to half of the rest: any string reaches so far on one side at least. The strings
 make up one segment of a text. Segments that agree as a
 whole are repeated throughout. Where different segments meet at an anchor, one of each kind goes to a
 shard, whose suffix array shows the strings that begin alike for the whole length.
+
+Where a passage stands in many texts, the segments at its edges differ from text to text and share an
+anchor. An anchor with more than ``SHARD`` segments is crowded: its segments are dealt out over all
+tasks, and their strings are counted by hash, so that no suffix array grows with the corpus.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +29,9 @@ from tillroll.llm.jaccard import whole_groups
 from tillroll.llm.store import saved
 from tillroll.llm.suffixes import repeated
 
+SHARD = 4096  # segments of a suffix array at most, each of less than twice the length
 SEGMENT = ["anchor", "segment", "doc_id", "start", "n", "seen"]
-RUNS = "array<struct<start: long, n: long>>"
+SPOTS = "array<struct<doc_id: long, start: long>>"
 
 
 def segments(docs: DataFrame, length: int, gram: int) -> DataFrame:
@@ -98,22 +104,55 @@ def meetings(found: DataFrame) -> DataFrame:
     return found.repartition("anchor").mapInArrow(run, "doc_id long, start long, n long, whole boolean, shard long")
 
 
+def dealt(found: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The meetings at all anchors but the crowded ones, and the segments to compare: those of the shards, and with ``crowd``, their anchor, those of crowded anchors, each with a shard of its own."""
+    crowded = F.broadcast(saved(found.groupBy("anchor").count().where(F.col("count") > most).select("anchor")))  # at most 1 / most of the segments
+    met = saved(meetings(found.join(crowded, "anchor", "left_anti")))
+    shards = met.where("shard is not null").select("doc_id", "shard", "start", "n", F.lit(None).cast("long").alias("crowd"), F.lit(1).cast("long").alias("seen"))
+    apart = found.join(crowded, "anchor", "left_semi").select("doc_id", F.xxhash64("doc_id", "start").alias("shard"), "start", "n", F.col("anchor").alias("crowd"), F.when(F.col("seen") == 0, 2).otherwise(F.col("seen")).alias("seen"))
+    return met, shards.unionByName(apart)
+
+
 def cut_out(texts: DataFrame, length: int) -> DataFrame:
-    """The bytes of each segment that goes to a shard; texts: doc_id, text and parts."""
+    """The bytes of each segment to compare; texts: doc_id, text and parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in tx.chunks(batches):
-            rows = [(p["shard"], doc, p["start"], p["n"], raw[p["start"] : p["start"] + p["n"] - 1 + length]) for doc, text, parts in zip(*(chunk[c].to_pylist() for c in ("doc_id", "text", "parts")), strict=True) for raw in (text.encode(),) for p in parts]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if k == 4 else pa.int64()) for k, x in enumerate(zip(*rows, strict=True))], names=["shard", "doc_id", "start", "n", "bytes"])
+            rows = [(p["shard"], doc, p["start"], p["n"], p["crowd"], p["seen"], raw[p["start"] : p["start"] + p["n"] - 1 + length]) for doc, text, parts in zip(*(chunk[c].to_pylist() for c in ("doc_id", "text", "parts")), strict=True) for raw in (text.encode(),) for p in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if k == 6 else pa.int64()) for k, x in enumerate(zip(*rows, strict=True))], names=["shard", "doc_id", "start", "n", "crowd", "seen", "bytes"])
+
+    return texts.mapInArrow(run, "shard long, doc_id long, start long, n long, crowd long, seen long, bytes binary")
 
-    return texts.mapInArrow(run, "shard long, doc_id long, start long, n long, bytes binary")
+
+def strings(table: pa.Table, length: int) -> pa.RecordBatch:
+    """The distinct strings of segments at crowded anchors: anchor, hash, how often each was seen, and where."""
+    raw, doc, start, n, crowd, seen = table["bytes"].to_pylist(), *(np.asarray(table[c]) for c in ("doc_id", "start", "n", "crowd", "seen"))
+    at = np.cumsum([0, *map(len, raw)])[:-1]
+    row, place = np.repeat(np.arange(len(n)), n), tx.ragged(at, n)
+    key = tx.SpanHashes(np.frombuffer(b"".join(raw), np.uint8)).of(place, place + length).view(np.int64)
+    order = np.lexsort((key, crowd[row]))
+    key, row, place = key[order], row[order], place[order]
+    first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (crowd[row[1:]] != crowd[row[:-1]])))
+    spots = pa.StructArray.from_arrays([pa.array(doc[row]), pa.array(start[row] + place - at[row])], ["doc_id", "start"])
+    return pa.RecordBatch.from_arrays([pa.array(crowd[row[first]]), pa.array(key[first]), pa.array(np.add.reduceat(seen[row], first)), pa.ListArray.from_arrays(pa.array(np.append(first, len(key)), pa.int32()), spots)], names=["crowd", "string", "seen", "spots"])
 
 
 def found_in_shards(parts: DataFrame, length: int) -> DataFrame:
-    """Runs of repeated starts, by suffix array."""
+    """Runs of repeated starts, by suffix array in shards and by number of equal strings at crowded anchors."""
+    kinds = {"doc_id": pa.int64(), "start": pa.int64(), "n": pa.int64(), "crowd": pa.int64(), "string": pa.int64(), "seen": pa.int64(), "spots": pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64())]))}
+
+    def row_batch(own: dict[str, pa.Array]) -> pa.RecordBatch:
+        size = len(next(iter(own.values())))
+        return pa.RecordBatch.from_arrays([own[c] if c in own else pa.nulls(size, t) for c, t in kinds.items()], names=list(kinds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "shard", "bytes"):
+            if len(apart := table.filter(pc.is_valid(table["crowd"]))):
+                own = strings(apart, length)
+                yield row_batch(dict(zip(own.schema.names, own.columns, strict=True)))
+            table = table.filter(pc.is_null(table["crowd"]))
+            if not len(table):
+                continue
             raw, doc, start, n = table["bytes"].to_pylist(), *(np.asarray(table[c]) for c in ("doc_id", "start", "n"))
             at = np.cumsum([0, *map(len, raw)])
             text = np.frombuffer(b"".join(raw), np.uint8)
@@ -124,9 +163,13 @@ def found_in_shards(parts: DataFrame, length: int) -> DataFrame:
                 row = np.searchsorted(at, hit, "right") - 1
                 first = np.flatnonzero(np.append(True, (np.diff(hit) != 1) | (np.diff(row) != 0)))
                 row = row[first]
-                yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(start[row] + hit[first] - at[row]), pa.array(np.diff(np.append(first, len(hit))))], names=["doc_id", "start", "n"])
+                yield row_batch({"doc_id": pa.array(doc[row]), "start": pa.array(start[row] + hit[first] - at[row]), "n": pa.array(np.diff(np.append(first, len(hit))))})
 
-    return parts.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, "doc_id long, start long, n long")
+    found = saved(parts.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, f"doc_id long, start long, n long, crowd long, string long, seen long, spots {SPOTS}"))
+    apart = found.where("crowd is not null").select("crowd", "string", "seen", "spots")
+    often = apart.groupBy("crowd", "string").agg(F.sum("seen").alias("n")).where("n > 1").select("crowd", "string")
+    equal = apart.join(often, ["crowd", "string"]).select(F.explode("spots").alias("spot")).select("spot.doc_id", "spot.start", F.lit(1).cast("long").alias("n"))
+    return found.where("crowd is null").select("doc_id", "start", "n").unionByName(equal)
 
 
 def without_runs(texts: DataFrame, length: int) -> DataFrame:
@@ -152,12 +195,12 @@ def without_runs(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept array<struct<start: long, end: long>>")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 32) -> DataFrame:
-    """What stays of every row's text, as UTF-8 bytes, without strings of ``length`` bytes that start more than once in the corpus. A null text counts as empty; rows that repeat a doc_id must repeat its text."""
+def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 32, most: int = SHARD) -> DataFrame:
+    """What stays of every row's text, as UTF-8 bytes, without strings of ``length`` bytes that start more than once in the corpus. A null text counts as empty; rows that repeat a doc_id must repeat its text. An anchor with over ``most`` segments counts as crowded."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    met = saved(meetings(segments(docs, length, gram)))
-    parts = met.where("shard is not null").groupBy("doc_id").agg(F.collect_list(F.struct("shard", "start", "n")).alias("parts"))
+    met, parts = dealt(saved(segments(docs, length, gram)), most)
+    parts = parts.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "start", "n", "crowd", "seen")).alias("parts"))
     parts = cut_out(texts.hint("merge").join(parts, "doc_id"), length)
-    runs = saved(met.where("whole").select("doc_id", "start", "n").unionByName(found_in_shards(parts, length)))
+    runs = met.where("whole").select("doc_id", "start", "n").unionByName(found_in_shards(parts, length))
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     return without_runs(texts.hint("merge").join(runs, "doc_id", "left"), length)
