@@ -163,6 +163,23 @@ def test_held_out_languages_and_toxicity(spark, data_root):
     assert rate[0] < 0.02 and rate[1] > 0.7
 
 
+def made_up_language(lang, letters, first, words, seed):
+    """Twelve documents of random words from the letters, made up for the test."""
+    r = random.Random(seed)
+    known = ["".join(r.choices(letters, k=r.randrange(2, 7))) for _ in range(80)]
+    return [(first + i, " ".join(r.choices(known, k=words)), lang) for i in range(12)]
+
+
+def assert_all_identified(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.identify_languages(docs).collect()}
+    assert got == {i: lang for i, _, lang in rows}
+
+
+def test_languages_with_only_long_texts_are_learned(spark):
+    assert_all_identified(spark, made_up_language("aa", "abcdefgh", 0, 50, 1) + made_up_language("bb", "abcdefgh", 100, 4000, 2))
+
+
 def test_fertility_rejects_noise_and_keeps_prose(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     judged = fertility.judged(docs).join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").where("not base_failed")

@@ -6,12 +6,13 @@ in the sample, and then the next one begins. The closer the languages, the longe
 language with the fewest phrases for the length wins.
 
 Text is read as lower-case letters, with one space for all between them. The samples hold
-``SAMPLE_CHARS`` characters a language at most, from whole documents. Documents are parsed whole, in
+``SAMPLE_CHARS`` characters a language at most, in passages from documents of any length. Documents are parsed whole, in
 blocks so that a task reads many places at once; no phrase crosses a block's end.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -73,17 +74,28 @@ def automaton(text: list[int], width: int) -> np.ndarray:
     return steps.reshape(-1)
 
 
+def filled(passages: list[str]) -> str:
+    """A sample with equal parts of all passages; what short ones leave free goes to the longer ones."""
+    out = ""
+    for k, passage in enumerate(sorted(passages, key=len)):
+        out += passage[: (SAMPLE_CHARS - len(out)) // (len(passages) - k)]
+    return out
+
+
 def learned(docs: DataFrame) -> Parser:
     """docs: text and lang of labelled documents."""
-    usable = docs.where("lang is not null").where(F.length("text").between(1, SAMPLE_CHARS // 2))
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}  # one row a language
+    size = F.length("text")
+    usable = docs.where("lang is not null").where(size > 0)
+    sizes = usable.groupBy("lang").agg(F.count("*"), F.avg(F.least(size, F.lit(SAMPLE_CHARS)))).collect()  # one row a language
     chosen = F.lit(False)
-    for lang, n in sizes.items():
-        chosen = chosen | ((F.col("lang") == lang) & about(SAMPLE_DOCS, n, F.col("doc_id")))
-    texts: dict[str, str] = dict.fromkeys(sorted(sizes), "")
-    for r in usable.where(chosen).select("doc_id", "lang", "text").orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
-        if len(texts[r["lang"]]) + len(own := normal(r["text"])) <= SAMPLE_CHARS:
-            texts[r["lang"]] += own + " "
+    for lang, n, mean in sizes:
+        chosen = chosen | ((F.col("lang") == lang) & about(max(SAMPLE_DOCS, math.ceil(SAMPLE_CHARS / mean)), n, F.col("doc_id")))
+    start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(size - SAMPLE_CHARS, F.lit(0)) + 1)
+    passage = F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
+    passages: dict[str, list[str]] = {lang: [] for lang in sorted(r["lang"] for r in sizes)}
+    for r in usable.where(chosen).select("doc_id", "lang", passage).orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
+        passages[r["lang"]].append(normal(r["text"]) + " ")
+    texts = {lang: filled(own) for lang, own in passages.items()}
     letters = [c for c, _ in sorted(Counter("".join(texts.values()).replace(" ", "")).most_common(SYMBOLS - 3))]
     symbol = np.array([OTHER if chr(i).isalpha() else SPACE for i in range(1 << 16)], np.uint8)
     place = {c: k + 3 for k, c in enumerate(letters)}
