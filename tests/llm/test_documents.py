@@ -180,6 +180,15 @@ def test_languages_with_only_long_texts_are_learned(spark):
     assert_all_identified(spark, made_up_language("aa", "abcdefgh", 0, 50, 1) + made_up_language("bb", "abcdefgh", 100, 4000, 2))
 
 
+def test_languages_with_rare_letters_stay_apart(spark):
+    many = "".join(map(chr, range(0x4E00, 0x4E00 + 130)))
+    rows = made_up_language("many", many, 0, 400, 1)
+    greek = made_up_language("greek", "αβγδεζηθ", 100, 3, 2)
+    other = str.maketrans("αβγδεζηθ", "бгджзийл")
+    rows += greek + [(i + 100, text.translate(other), "cyrillic") for i, text, _ in greek]
+    assert_all_identified(spark, rows)
+
+
 def test_fertility_rejects_noise_and_keeps_prose(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     judged = fertility.judged(docs).join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").where("not base_failed")

@@ -5,7 +5,8 @@ parsed into phrases with each automaton: a phrase runs as long as the text read
 in the sample, and then the next one begins. The closer the languages, the longer the phrases; the
 language with the fewest phrases for the length wins.
 
-Text is read as lower-case letters, with one space for all between them. The samples hold
+Text is read as the UTF-8 bytes of its lower-case letters, with one space for all between them, so that
+letters of any script stay apart. The samples hold
 ``SAMPLE_CHARS`` characters a language at most, in passages from documents of any length. Documents are parsed whole, in
 blocks so that a task reads many places at once; no phrase crosses a block's end.
 """
@@ -13,7 +14,7 @@ blocks so that a task reads many places at once; no phrase crosses a block's end
 from __future__ import annotations
 
 import math
-from collections import Counter
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,18 +26,29 @@ from pyspark.sql import functions as F
 from tillroll.llm import text as tx
 from tillroll.llm.sampling import about, fold
 
-SAMPLE_CHARS, SAMPLE_DOCS, SYMBOLS, BLOCK = 12_000, 40, 94, 512
-PAD, SPACE, OTHER = 0, 1, 2  # symbols before those of letters
+SAMPLE_CHARS, SAMPLE_DOCS, BLOCK = 12_000, 40, 512
+SPACE = 0x20
+PAD, OTHER = 0, 1  # symbols before those of a sample's bytes
 
 
 class Parser(NamedTuple):
     languages: list[str]
-    symbol: np.ndarray  # of each code point below 65536, lower-cased
+    letter: np.ndarray  # each code point's lower case, or a space
+    symbol: list[np.ndarray]  # by language, of each byte; OTHER for those that its sample lacks
     steps: list[np.ndarray]  # next state and whether a phrase ended, by state and symbol
 
 
-def normal(text: str) -> str:
-    return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
+def letters() -> np.ndarray:
+    """The lower case of every code point that is a letter or a mark on one, a space for all others."""
+    table = np.full(0x110000, SPACE, np.uint32)
+    for i, c in enumerate(map(chr, range(len(table)))):
+        if c.isalpha() or unicodedata.category(c)[0] == "M":
+            table[i] = ord(c.lower()[0])
+    return table
+
+
+def normal(text: str, letter: np.ndarray) -> str:
+    return " ".join(letter[np.frombuffer(text.encode("utf-32-le"), np.uint32)].tobytes().decode("utf-32-le").split())
 
 
 def automaton(text: list[int], width: int) -> np.ndarray:
@@ -84,7 +96,7 @@ def filled(passages: list[str]) -> str:
 
 def learned(docs: DataFrame) -> Parser:
     """docs: text and lang of labelled documents."""
-    size = F.length("text")
+    letter, size = letters(), F.length("text")
     usable = docs.where("lang is not null").where(size > 0)
     sizes = usable.groupBy("lang").agg(F.count("*"), F.avg(F.least(size, F.lit(SAMPLE_CHARS)))).collect()  # one row a language
     chosen = F.lit(False)
@@ -94,32 +106,33 @@ def learned(docs: DataFrame) -> Parser:
     passage = F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
     passages: dict[str, list[str]] = {lang: [] for lang in sorted(r["lang"] for r in sizes)}
     for r in usable.where(chosen).select("doc_id", "lang", passage).orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
-        passages[r["lang"]].append(normal(r["text"]) + " ")
+        passages[r["lang"]].append(normal(r["text"], letter) + " ")
     texts = {lang: filled(own) for lang, own in passages.items()}
-    letters = [c for c, _ in sorted(Counter("".join(texts.values()).replace(" ", "")).most_common(SYMBOLS - 3))]
-    symbol = np.array([OTHER if chr(i).isalpha() else SPACE for i in range(1 << 16)], np.uint8)
-    place = {c: k + 3 for k, c in enumerate(letters)}
-    for i in range(1 << 16):
-        if (low := chr(i).lower()) in place:
-            symbol[i] = place[low]
-    codes = {lang: [SPACE if c == " " else place.get(c, OTHER) for c in t] for lang, t in texts.items()}
-    return Parser(list(texts), symbol, [automaton(c, SYMBOLS) for c in codes.values()])
-
-
-def phrases(parser: Parser, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Phrases by language and text; first: where each text's symbols start."""
+    parser = Parser(list(texts), letter, [], [])
+    for text in texts.values():
+        raw = np.frombuffer(text.encode(), np.uint8)
+        own, symbol = np.unique(raw), np.full(256, OTHER, np.uint8)
+        symbol[PAD], symbol[own] = PAD, np.arange(len(own)) + 2
+        parser.symbol.append(symbol)
+        parser.steps.append(automaton(symbol[raw].tolist(), len(own) + 2))
+    return parser
+
+
+def phrases(parser: Parser, data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Phrases by language and text; first: where each text's bytes start."""
     n = np.diff(first)
     blocks = -(-n // BLOCK)
     text = np.repeat(np.arange(len(n)), blocks)
     start = np.repeat(first[:-1], blocks) + BLOCK * (np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
     length = np.minimum(BLOCK, first[text + 1] - start)
-    grid = np.zeros((BLOCK, len(text)), np.int32)
-    grid[tx.ragged(np.zeros(len(text), np.int64), length), np.repeat(np.arange(len(text)), length)] = symbols[tx.ragged(start, length)]
+    grid = np.full((BLOCK, len(text)), PAD, np.uint8)
+    grid[tx.ragged(np.zeros(len(text), np.int64), length), np.repeat(np.arange(len(text)), length)] = data[tx.ragged(start, length)]
     out = np.zeros((len(parser.steps), len(n)))
-    for k, steps in enumerate(parser.steps):
+    for k, (symbol, steps) in enumerate(zip(parser.symbol, parser.steps, strict=True)):
+        width = np.int32(symbol.max() + 1)
         state, ends = np.zeros(len(text), np.int32), np.ones(len(text), np.int32)
         for row in grid:
-            to = steps[state * SYMBOLS + row]
+            to = steps[state * width + symbol[row]]
             ends += to & 1
             state = to >> 1
         out[k] = np.bincount(text, ends, len(n))
@@ -140,17 +153,17 @@ def identified(docs: DataFrame, parser: Parser) -> DataFrame:
             data, offsets = tx.utf8(chunk["text"])
             points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
             at = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
-            symbols = own.symbol[np.minimum(points, 0xFFFF)]
-            for x in np.unique(points[points > 0xFFFF]).tolist():
-                symbols[points == x] = OTHER if chr(x).isalpha() else SPACE
-            blank = symbols == SPACE
+            points = own.letter[points]
+            blank = points == SPACE
             keep = ~blank
             keep[1:] |= ~blank[:-1]
-            place = np.concatenate([[0], np.cumsum(keep)])[at]
+            raw = np.frombuffer(points[keep].tobytes().decode("utf-32-le").encode(), np.uint8)
+            size = 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)  # bytes of each letter
+            place = np.concatenate([[0], np.cumsum(keep * size)])[at]
             letters = np.diff(np.concatenate([[0], np.cumsum(~blank)])[at])
             best, score = np.full(len(chunk), len(own.languages)), np.zeros(len(chunk))
             if own.languages:
-                n = phrases(own, symbols[keep], place)
+                n = phrases(own, raw, place)
                 best = np.where(letters > 0, n.argmin(axis=0), best)
                 score = np.where(letters > 0, 1 / np.exp(n.min(axis=0) - n).sum(axis=0), 0.0)
             yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(names[best], pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
