@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import fertility, jaccard, language, mixing, packing, passages, personal, scoring, vectors
+from tillroll.llm import alignment, fertility, jaccard, language, merges, mixing, packing, passages, personal, scoring, vectors
 from tillroll.llm import toxicity as toxic
+from tillroll.llm.store import saved
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,3 +62,17 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     return packing.pack_documents(documents(spark, sf_dir))
+
+
+def subword_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of byte-level subwords, with checksums of their ids and of what these spell."""
+    rows = merges.decoded(merges.encoded(documents(spark, sf_dir)))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how firmly over all documents."""
+    rows = alignment.aligned(documents(spark, sf_dir))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return alignment.with_link_counts(saved(rows.withColumn("groups_sha256", digest).drop("groups")))
