@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,6 +139,9 @@ class Vocabulary:
             self.bytes[i] = bytes(byte[ord(c)] for c in token)
         for i, t in whole.get_added_tokens_decoder().items():
             self.bytes[i] = t.content.encode()
+        self.letters = np.frombuffer(b"".join(self.bytes), np.uint8)
+        self.sizes = np.array([*map(len, self.bytes)])
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def encode(self, units: list[str]) -> list[list[int]]:
         """Token ids of each unit."""
@@ -154,7 +158,7 @@ class Vocabulary:
         flat = self.first[np.frombuffer("".join(units).encode(), np.uint8)]
         for low, high in ((1, 5), (5, 9), (9, 17), (17, SHORT)):
             own = np.flatnonzero((length > low) & (length <= high))
-            for part in (own[i : i + 20_000] for i in range(0, len(own), 20_000)):
+            for part in (own[i : i + 4000] for i in range(0, len(own), 4000)):
                 at = start[part][:, None] + np.arange(high)
                 inside = np.arange(high) < length[part][:, None]
                 ids = merged_together(np.where(inside, flat[np.minimum(at, len(flat) - 1)], -1), self.pairs, self.made)
@@ -167,8 +171,10 @@ class Vocabulary:
         flat = flat[flat >= 0].tolist()
         return [flat[a:b] for a, b in zip(kept[:-1], kept[1:], strict=True)]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def spelled(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids, one after the other, and how many each has."""
+        n = self.sizes[ids]
+        return self.letters[tx.ragged(self.starts[ids], n)], n
 
 
 def byte_letters() -> list[str]:
@@ -218,8 +224,11 @@ def decoded(rows: DataFrame, tokenizer: str = "byte_bpe_50k.json", folder: str |
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(tx.tokenizer_file(tokenizer, folder))
-        for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array([words.decode(ids or []) for ids in part["ids"].to_pylist()], pa.string())], names=["doc_id", "ids", "text"])
+        for part in (b.slice(i, 256) for b in batches for i in range(0, len(b), 256)):
+            raw, n = words.spelled(np.asarray(part["ids"].flatten()))
+            ends = np.concatenate([[0], np.cumsum(n)])[np.cumsum([0, *pc.fill_null(pc.list_value_length(part["ids"]), 0).to_pylist()])].tolist()
+            raw = raw.tobytes()
+            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return rows.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
