@@ -29,6 +29,9 @@ QUERIES = {
     "country_name_case_clashes": audits.country_name_case_clashes,
     "load_status_summary": ingest.load_status_summary_query,
     "raw_null_profile": audits.raw_null_profile,
+    "products_bought_together": star.products_bought_together,
+    "suspicious_sale_lines": star.suspicious_sale_lines,
+    "sales_cube": star.sales_cube,
 }
 
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.quality import QualityGateError
-from tillroll.plans import ingest, jobs
+from tillroll.operators.reports import REPORT_ORDER
+from tillroll.plans import ingest, jobs, star
 from tillroll.plans.star import RetailStar
 from tillroll.sources.staged import EmptyStageError
-from tillroll.sources.store import TableStore
+from tillroll.sources.store import TableStore, open_store
 from tillroll.sources.tables import STAGED_FILES_SCHEMA
 from tillroll.streaming import ingest as stream_ingest
 from tillroll.streaming import revenue as stream_revenue
@@ -56,8 +57,6 @@ def test_build_twice_gives_identical_tables(spark, data_root, scratch_dir):
     try:
         source = f"{data_root}/sf0.001"
         first = {r.table_name: r.row_count for r in jobs.build_star_schema(spark, source).collect()}
-        from tillroll.sources.store import open_store
-
         store = open_store(spark, source, "star")
         before = {t: rows(store.read(t)) for t in jobs.STAR_TABLES}
         second = {r.table_name: r.row_count for r in jobs.build_star_schema(spark, source).collect()}
@@ -161,3 +160,25 @@ def test_reports_follow_their_tables_after_the_whole_job(spark, data_root, scrat
         assert ingest.recent_audited_loads(spark, source, "raw_invoices").count() == 0
     finally:
         spark.conf.unset("tillroll.warehouse.dir")
+
+
+def test_models_and_reports_are_stored(spark, data_root, scratch_dir):
+    spark.conf.set("tillroll.warehouse.dir", scratch_dir)
+    try:
+        source = f"{data_root}/sf0.001"
+        for name in star.STAR_TABLES + star.REPORT_TABLES:
+            got = getattr(star, name)(spark, source)
+            assert got.count() > 0 and rows(open_store(spark, source).read(name)) == rows(got)
+        for name, keys in REPORT_ORDER.items():
+            got = getattr(star, name)(spark, source).toPandas()
+            columns = [k.lstrip("-") for k in keys]
+            assert got[columns].equals(got.sort_values(columns, ascending=[not k.startswith("-") for k in keys], ignore_index=True, na_position="first")[columns])
+    finally:
+        spark.conf.unset("tillroll.warehouse.dir")
+
+
+def test_products_and_customers_leave_dates_unread(spark, data_root):
+    s = RetailStar.from_folder(spark, f"{data_root}/sf0.001")
+    for df in (s.dim_product, s.dim_customer):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "StockCode" in plan and "InvoiceDate" not in plan

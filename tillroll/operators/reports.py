@@ -21,6 +21,18 @@ REPORT_CUSTOMER_COLUMNS = ["country", "iso", "total_invoices", "total_revenue"]
 REPORT_PRODUCT_COLUMNS = ["product_key", "stock_code", "description", "total_quantity_sold"]
 REPORT_YEAR_COLUMNS = ["year", "month", "num_invoices", "total_revenue"]
 
+# Sort keys of the stored reports; a minus sign puts large values first.
+REPORT_ORDER = {
+    "report_customer_invoices": ["-total_revenue", "country", "iso"],
+    "report_product_invoices": ["-total_quantity_sold", "stock_code", "description", "product_key"],
+    "report_year_invoices": ["year", "month"],
+}
+
+
+def in_order(report: DataFrame, name: str) -> DataFrame:
+    """A report's rows in its order, which a stored table doesn't keep."""
+    return report.orderBy(*[F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in REPORT_ORDER[name]])
+
 
 def report_customer_invoices(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Sale lines and revenue per customer country spelling and ISO code.
@@ -37,16 +49,15 @@ def report_customer_invoices(fact: DataFrame, customers: DataFrame) -> DataFrame
         F.sum("lines").cast("bigint").alias("total_invoices"),
         F.sum("revenue").cast("double").alias("total_revenue"),
     )
-    return report.orderBy(F.desc("total_revenue"), F.asc("country"), F.asc("iso"))
+    return in_order(report, "report_customer_invoices")
 
 
 def report_product_invoices(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Units sold per product version (code, description, price), most sold first, no limit."""
     per_key = fact.groupBy("product_key").agg(F.sum("quantity").alias("total_quantity_sold"))
     joined = per_key.join(products.select("product_key", "stock_code", "description"), "product_key", "inner")
-    return joined.select(
-        "product_key", "stock_code", "description", F.col("total_quantity_sold").cast("bigint")
-    ).orderBy(F.desc("total_quantity_sold"), "stock_code", "description", "product_key")
+    report = joined.select("product_key", "stock_code", "description", F.col("total_quantity_sold").cast("bigint"))
+    return in_order(report, "report_product_invoices")
 
 
 def _with_calendar_parts(fact: DataFrame, keys: list, calendar: DataFrame | None) -> DataFrame:
@@ -86,12 +97,13 @@ def report_year_invoices(fact: DataFrame, calendar: DataFrame | None = None) ->
         F.count_distinct("invoice_no").alias("num_invoices"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
     )
-    return report.select(
+    report = report.select(
         F.col("year").cast("bigint"),
         F.col("month").cast("bigint"),
         F.col("num_invoices").cast("bigint"),
         F.col("revenue").cast("double").alias("total_revenue"),
-    ).orderBy("year", "month")
+    )
+    return in_order(report, "report_year_invoices")
 
 
 def top_products(product_report: DataFrame, n: int = 10) -> DataFrame:

@@ -19,18 +19,21 @@ STAGED_INVOICE_COLUMNS = [
 ]
 
 
-def stage_invoices(raw: DataFrame) -> DataFrame:
+def stage_invoices(raw: DataFrame, dated: bool = True) -> DataFrame:
     """Rename and cast the raw invoice columns and parse the invoice date; drops no row.
 
-    Column names of the raw table are matched ignoring case.
+    Column names of the raw table are matched ignoring case. Without ``dated``, the date is left out:
+    Spark parses it even where no later step uses it.
     """
+    # Through explode, so that filters on the date don't parse it a second time.
+    parsed = F.explode(F.array(normalize_timestamps(F.col("InvoiceDate").cast("string")))).alias("invoice_datetime")
+    date = [parsed] if dated else []
     return raw.select(
         F.col("InvoiceNo").cast("string").alias("invoice_no"),
         F.col("StockCode").cast("string").alias("stock_code"),
         F.col("Description").cast("string").alias("description"),
         F.col("Quantity").cast("bigint").alias("quantity"),
-        # Through explode, so that filters on the date don't parse it a second time.
-        F.explode(F.array(normalize_timestamps(F.col("InvoiceDate").cast("string")))).alias("invoice_datetime"),
+        *date,
         F.col("UnitPrice").cast("double").alias("unit_price"),
         round_to_long(F.col("CustomerID").cast("double")).alias("customer_id"),
         F.col("Country").cast("string").alias("country"),

@@ -125,6 +125,13 @@ def lookup_repeats(staged_country: DataFrame) -> DataFrame:
     )
 
 
+def per_member(lines: DataFrame, staged_country: DataFrame) -> DataFrame:
+    """The lines, repeated for known customers whose country name several lookup rows hold."""
+    repeats = broadcast_if_small(lookup_repeats(staged_country))
+    same = (fold_case(lines["country"]) == repeats["name_folded"]) & lines["customer_id"].isNotNull()
+    return lines.join(repeats, same, "left").select(*[lines[c] for c in lines.columns])
+
+
 def fct_invoices(lines: DataFrame, staged_country: DataFrame) -> DataFrame:
     """Sales fact with surrogate keys computed from each line's natural keys.
 
@@ -133,21 +140,14 @@ def fct_invoices(lines: DataFrame, staged_country: DataFrame) -> DataFrame:
     customer with a country its customer member (guests and null countries take '-1').
     No shuffle of the lines is needed.
     """
-    candidates = fact_candidates(lines)
-    repeats = broadcast_if_small(lookup_repeats(staged_country))
     known = F.col("customer_id").isNotNull() & F.col("country").isNotNull()
-    expanded = candidates.join(
-        repeats,
-        (fold_case(candidates["country"]) == repeats["name_folded"]) & candidates["customer_id"].isNotNull(),
-        "left",
-    )
-    return expanded.select(
-        candidates["invoice_no"],
-        candidates["invoice_datetime"].alias("datetime_id"),
+    return per_member(fact_candidates(lines), staged_country).select(
+        "invoice_no",
+        F.col("invoice_datetime").alias("datetime_id"),
         product_key().alias("product_key"),
         F.when(known, customer_key()).otherwise(F.lit(UNKNOWN_KEY)).alias("customer_key"),
-        candidates["quantity"],
-        candidates["line_total"].alias("total"),
+        "quantity",
+        F.col("line_total").alias("total"),
     )
 
 

@@ -265,7 +265,61 @@ UNION ALL SELECT 'Country', count(*), count(*) - count(Country),
   count(*) FILTER (WHERE regexp_full_match(Country, '\s*')), count(DISTINCT Country) FROM t
 """
 
+# Pairs of products on at least one percent of all invoices.
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(
+    """
+, b AS (SELECT DISTINCT invoice_no, stock_code FROM invoice_lines WHERE invoice_no IS NOT NULL),
+n AS (SELECT count(DISTINCT invoice_no) AS n FROM b),
+h AS (SELECT stock_code, count(*) AS held FROM b GROUP BY stock_code),
+p AS (
+  SELECT x.stock_code AS a, y.stock_code AS b, count(*) AS both_held
+  FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.stock_code < y.stock_code GROUP BY ALL
+)
+SELECT p.a AS stock_code_a, p.b AS stock_code_b, CAST(both_held AS BIGINT) AS invoices, both_held / n.n AS support,
+  both_held / ha.held AS confidence_a_to_b, both_held / hb.held AS confidence_b_to_a,
+  (both_held / n.n) / ((ha.held / n.n) * (hb.held / n.n)) AS lift
+FROM p, n, h ha, h hb
+WHERE ha.stock_code = p.a AND hb.stock_code = p.b AND 100 * both_held >= n.n
+"""
+)
+
+# Prices more than half off the previous one, quantities over 50 times the usual one.
+SUSPICIOUS_SALE_LINES_SQL = _with(
+    """
+, s AS (
+  SELECT invoice_no, stock_code, invoice_datetime, quantity, unit_price,
+    max({'t': invoice_datetime, 'p': unit_price}) OVER (
+      PARTITION BY stock_code ORDER BY invoice_datetime
+      RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING).p AS previous_price
+  FROM invoice_lines WHERE invoice_datetime IS NOT NULL AND description IS NOT NULL
+), u AS (SELECT stock_code, quantile_disc(quantity, 0.5) AS usual_quantity FROM s GROUP BY stock_code),
+f AS (
+  SELECT s.*, usual_quantity,
+    coalesce(100 * abs(CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(25,10)) - CAST(CAST(previous_price AS VARCHAR) AS DECIMAL(25,10)))
+      > 50 * CAST(CAST(previous_price AS VARCHAR) AS DECIMAL(25,10)), false) AS price_suspect,
+    quantity > 50 * usual_quantity AS quantity_suspect
+  FROM s JOIN u USING (stock_code)
+)
+SELECT * FROM f WHERE price_suspect OR quantity_suspect
+"""
+)
+
+SALES_CUBE_SQL = _with(
+    """
+SELECT c.country, d.year, d.month, p.stock_code, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(DISTINCT f.invoice_no) AS BIGINT) AS num_invoices, CAST(sum(f.quantity) AS BIGINT) AS units,
+  CAST(sum(CAST(round(f.total, 6) AS DECIMAL(38,6))) AS DOUBLE) AS revenue
+FROM fct_invoices f
+JOIN (SELECT DISTINCT customer_key, country FROM dim_customer) c ON f.customer_key = c.customer_key
+JOIN dim_datetime d ON f.datetime_id = d.datetime_id JOIN dim_product p ON f.product_key = p.product_key
+GROUP BY CUBE (c.country, (d.year, d.month), p.stock_code)
+"""
+)
+
 ALL: dict[str, str] = {
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "suspicious_sale_lines": SUSPICIOUS_SALE_LINES_SQL,
+    "sales_cube": SALES_CUBE_SQL,
     "stage_invoices": STAGE_INVOICES_SQL,
     "stage_country": STAGE_COUNTRY_SQL,
     "invoice_lines": INVOICE_LINES_SQL,

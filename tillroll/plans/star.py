@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import customers, reports, returns, staging, star
+from tillroll.operators import articles, baskets, cube, customers, periods, reports, returns, staging, star, suspects
 from tillroll.sources.store import TableStore, open_store
 from tillroll.sources.tables import scan_table
 
@@ -42,13 +42,18 @@ class RetailStar:
     def lines(self) -> DataFrame:
         return staging.invoice_lines(self.staged)
 
+    @cached_property
+    def undated_lines(self) -> DataFrame:
+        """The sale lines for tables that need no date."""
+        return staging.invoice_lines(staging.stage_invoices(self.raw_invoices, dated=False))
+
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return star.dim_customer(self.lines, self.staged_country)
+        return star.dim_customer(self.undated_lines, self.staged_country)
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return star.dim_product(self.lines)
+        return star.dim_product(self.undated_lines)
 
     @cached_property
     def dim_datetime(self) -> DataFrame:
@@ -113,38 +118,41 @@ def invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension with the guest member."""
-    return RetailStar.from_folder(spark, source_dir).dim_customer
+    """Customer dimension with the guest member; written as a table."""
+    return open_store(spark, source_dir).replace(RetailStar.from_folder(spark, source_dir).dim_customer, "dim_customer")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product dimension: one row per (code, description, price) version."""
-    return RetailStar.from_folder(spark, source_dir).dim_product
+    """Product dimension: one row per (code, description, price) version; written as a table."""
+    return open_store(spark, source_dir).replace(RetailStar.from_folder(spark, source_dir).dim_product, "dim_product")
 
 
 def dim_datetime(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Calendar dimension of all parsed invoice timestamps."""
-    return RetailStar.from_folder(spark, source_dir).dim_datetime
+    """Calendar dimension of all parsed invoice timestamps; written as a table."""
+    return open_store(spark, source_dir).replace(RetailStar.from_folder(spark, source_dir).dim_datetime, "dim_datetime")
 
 
 def fct_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales fact keyed by customer, product and timestamp."""
-    return RetailStar.from_folder(spark, source_dir).fact
+    """Sales fact keyed by customer, product and timestamp; written as a table."""
+    return open_store(spark, source_dir).replace(RetailStar.from_folder(spark, source_dir).fact, "fct_invoices")
 
 
 def report_customer_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines and revenue per customer country and ISO code, largest revenue first."""
-    return RetailStar.from_folder(spark, source_dir).report_customer
+    """Lines and revenue per customer country and ISO code, largest revenue first; written as a table."""
+    stored = open_store(spark, source_dir).replace(RetailStar.from_folder(spark, source_dir).report_customer, "report_customer_invoices")
+    return reports.in_order(stored, "report_customer_invoices")
 
 
 def report_product_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Units sold per product version, most sold first."""
-    return RetailStar.from_folder(spark, source_dir).report_product
+    """Units sold per product version, most sold first; written as a table."""
+    stored = open_store(spark, source_dir).replace(RetailStar.from_folder(spark, source_dir).report_product, "report_product_invoices")
+    return reports.in_order(stored, "report_product_invoices")
 
 
 def report_year_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct invoices and revenue per year and month."""
-    return RetailStar.from_folder(spark, source_dir).report_year
+    """Distinct invoices and revenue per year and month; written as a table."""
+    stored = open_store(spark, source_dir).replace(RetailStar.from_folder(spark, source_dir).report_year, "report_year_invoices")
+    return reports.in_order(stored, "report_year_invoices")
 
 
 def top_products(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
@@ -184,3 +192,30 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Known customers scored on how recently, how often and for how much they bought."""
     activity = customers.activity(RetailStar.from_folder(spark, source_dir).lines)
     return customers.rfm_scores(open_store(spark, source_dir).replace(activity, "customer_activity"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, min_percent: float = 1) -> DataFrame:
+    """Pairs of products that often share an invoice, for bundles and recommendations."""
+    return baskets.products_bought_together(RetailStar.from_folder(spark, source_dir).undated_lines, min_percent)
+
+
+def suspicious_sale_lines(spark: SparkSession, source_dir: str, max_percent: float = 50, max_factor: float = 50) -> DataFrame:
+    """Sale lines whose price or quantity looks mistyped."""
+    return suspects.suspicious_sale_lines(RetailStar.from_folder(spark, source_dir).lines, max_percent, max_factor)
+
+
+def active_customers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, invoices and revenue of every run of months, from stored monthly summaries."""
+    summaries = periods.monthly_summaries(RetailStar.from_folder(spark, source_dir).lines)
+    return periods.active_by_period(open_store(spark, source_dir).replace(summaries, "monthly_summaries")).orderBy("from_month", "to_month")
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by country, month and product with every subtotal, written as a table."""
+    s = RetailStar.from_folder(spark, source_dir)
+    return open_store(spark, source_dir).replace(cube.sales_cube(s.lines, s.staged_country), "sales_cube")
+
+
+def best_sellers_by_article(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Articles by units sold, with all their prices, spellings and stock codes taken together."""
+    return articles.best_sellers_by_article(RetailStar.from_folder(spark, source_dir).lines, open_store(spark, source_dir, "articles"))

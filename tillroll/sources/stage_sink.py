@@ -1,4 +1,4 @@
-"""Landing uploads as gzip files in a stage folder.
+"""Landing uploads as files in a stage folder, gzip-compressed or as they are.
 
 Spark's file writers name their own part files, so each task writes its uploads itself
 through Arrow's file-system layer (local disks, HDFS and object stores alike). A file is
@@ -21,7 +21,7 @@ from tillroll.sources.staged import latest_uploads
 STAGED_SCHEMA = "file_name string, source_bytes bigint, staged_bytes bigint"
 
 
-def _writer(folder: str):
+def _writer(folder: str, compress: bool):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
@@ -31,9 +31,9 @@ def _writer(folder: str):
             out = []
             for name, content in zip(batch["file_name"], batch["content"]):
                 data = bytes(content)
-                packed = gzip.compress(data, mtime=0)
-                final = f"{base}/{name}.gz"
-                temp = f"{base}/.{name}.gz.{uuid.uuid4().hex}.tmp"
+                packed = gzip.compress(data, mtime=0) if compress else data
+                final = f"{base}/{name}.gz" if compress else f"{base}/{name}"
+                temp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
                 with filesystem.open_output_stream(temp, compression=None) as stream:
                     stream.write(packed)
                 filesystem.move(temp, final)
@@ -45,14 +45,14 @@ def _writer(folder: str):
 
 
 def stage_invoice_files(
-    staged_files: DataFrame, folder: str, file_names: Iterable[str] | None = None
+    staged_files: DataFrame, folder: str, file_names: Iterable[str] | None = None, compress: bool = True
 ) -> DataFrame:
-    """Write each chosen latest upload as ``<folder>/<file_name>.gz`` and report sizes.
+    """Write each chosen latest upload as ``<folder>/<file_name>.gz``, or without .gz uncompressed, and report sizes.
 
     ``folder`` is a URI or absolute path. The decompressed bytes equal the upload exactly.
     Runs when the returned DataFrame is evaluated; uploads are spread over tasks by name.
     """
     uploads = latest_uploads(staged_files, file_names).select("file_name", "content")
-    return uploads.mapInPandas(_writer(folder), STAGED_SCHEMA).select(
+    return uploads.mapInPandas(_writer(folder, compress), STAGED_SCHEMA).select(
         "file_name", F.col("source_bytes").cast("bigint"), F.col("staged_bytes").cast("bigint")
     )

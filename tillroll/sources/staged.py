@@ -166,29 +166,20 @@ def parsed_uploads(staged_files: DataFrame, file_names: Iterable[str] | None = N
     return parse_records(split_records(latest_uploads(staged_files, file_names)))
 
 
-def scan_invoice_csv(staged_files: DataFrame, file_names: Iterable[str] | None = None) -> DataFrame:
-    """Typed, positional read of the chosen uploads; any malformed record fails the read.
+def unless_malformed(parsed: DataFrame) -> DataFrame:
+    """The same records, but a malformed one fails the read.
 
     The check sits in a filter over the full record text, so it runs whatever columns a
     consumer selects: a count alone still validates every field of every record.
     """
-    parsed = parsed_uploads(staged_files, file_names)
-    guarded = parsed.where(
-        F.when(
-            F.col("malformed"),
-            F.raise_error(
-                F.concat(
-                    F.lit("malformed record "),
-                    F.col("record_number").cast("string"),
-                    F.lit(" in "),
-                    F.col("file_name"),
-                    F.lit(": "),
-                    F.col("record"),
-                )
-            ),
-        ).otherwise(F.lit(True))
-    )
-    return guarded.select(*RAW_COLUMNS)
+    place = [F.lit("malformed record "), F.col("record_number").cast("string"), F.lit(" in "), F.col("file_name")]
+    error = F.raise_error(F.concat(*place, F.lit(": "), F.col("record")))
+    return parsed.where(F.when(F.col("malformed"), error).otherwise(F.lit(True)))
+
+
+def scan_invoice_csv(staged_files: DataFrame, file_names: Iterable[str] | None = None) -> DataFrame:
+    """Typed, positional read of the chosen uploads; any malformed record fails the read."""
+    return unless_malformed(parsed_uploads(staged_files, file_names)).select(*RAW_COLUMNS)
 
 
 class EmptyStageError(RuntimeError):

@@ -5,7 +5,8 @@ Spark's output committer writes ``_SUCCESS`` only when every task has committed,
 readers take the newest committed version. A failed or interrupted write therefore never
 replaces readable contents, and a rerun after a stop leaves exactly one visible copy.
 Append tables keep one committed subfolder per batch; a batch written again under the same
-id replaces its own subfolder, so retries never double rows.
+id replaces its own subfolder, so retries never double rows. A version can be laid out in parts, whole
+numbers that a reader may choose from; the others' files then stay unread.
 
 File-system calls go through Hadoop's ``FileSystem`` API, so the same code works on local
 disks, HDFS and object stores.
@@ -18,13 +19,15 @@ import time
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v-"
 BATCH_PREFIX = "batch-"
 APPENDS_SUFFIX = ".appends"
 SUCCESS = "_SUCCESS"
+PART = "_part_of_table"
 
 
 class TableStore:
@@ -69,27 +72,55 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None or bool(self._committed(self.location(name), BATCH_PREFIX))
 
-    def read(self, name: str) -> DataFrame:
-        """The newest committed version with the batches appended to it, or all batches of an append table."""
+    def read(self, name: str, part: int | None = None) -> DataFrame:
+        """The newest committed version with the batches appended to it, or all batches of an append table.
+
+        With ``part``, only that part of a version laid out in parts; batches appended since then are not laid out
+        and are read in full.
+        """
         version = self.current_version(name)
         if version is not None:
-            return self.spark.read.parquet(version, *self._committed(version + APPENDS_SUFFIX, BATCH_PREFIX))
+            appended = self._committed(version + APPENDS_SUFFIX, BATCH_PREFIX)
+            laid_out = self.spark.read.parquet(version)
+            if PART not in laid_out.columns:
+                return self.spark.read.parquet(version, *appended)
+            rows = (laid_out if part is None else laid_out.where(F.col(PART) == part)).drop(PART)
+            return rows.unionByName(self.spark.read.parquet(*appended)) if appended else rows
         batches = self._committed(self.location(name), BATCH_PREFIX)
         if not batches:
             raise FileNotFoundError(f"table {name!r} has no committed data under {self.location(name)}")
         return self.spark.read.parquet(*batches)
 
-    def replace(self, df: DataFrame, name: str, batches: Iterable[str] = ()) -> DataFrame:
+    def files(self, name: str) -> DataFrame:
+        """``part``, path, size in bytes and rows of each file of a version laid out in parts."""
+        rows = self.spark.read.parquet(self.current_version(name))
+        return rows.groupBy(F.col(PART).alias("part"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")).agg(F.count("*").alias("rows"))
+
+    def size(self, name: str) -> int:
+        """Bytes of the current version and its batches."""
+        version = self.current_version(name)
+        paths = [version, *self._committed(version + APPENDS_SUFFIX, BATCH_PREFIX)]
+        return sum(self._fs(p).getContentSummary(self._path(p)).getLength() for p in paths)
+
+    def batches(self, name: str) -> list[str]:
+        """Ids of the batches appended to the current version."""
+        version = self.current_version(name)
+        return [p.rsplit("/" + BATCH_PREFIX, 1)[1] for p in self._committed(version + APPENDS_SUFFIX, BATCH_PREFIX)]
+
+    def replace(self, df: DataFrame, name: str, batches: Iterable[str] = (), part: Column | None = None) -> DataFrame:
         """Write ``df`` as a new complete version of ``name`` and return it read back.
 
         ``batches`` are ids whose rows ``df`` already holds. They are recorded, as empty batches,
-        before the version can be seen.
+        before the version can be seen. ``part`` gives each row's part, if the version is laid out in parts.
         """
         version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.location(name)}/{version}"
         for batch_id in batches:
             self.spark.createDataFrame([], df.schema).write.parquet(f"{path}{APPENDS_SUFFIX}/{BATCH_PREFIX}{batch_id}")
-        df.write.mode("errorifexists").parquet(path)
+        if part is None:
+            df.write.mode("errorifexists").parquet(path)
+        else:
+            df.withColumn(PART, part).write.mode("errorifexists").partitionBy(PART).parquet(path)
         return self.read(name)
 
     def ensure(self, name: str, schema: StructType) -> None:
