@@ -50,12 +50,39 @@ class Tables(NamedTuple):
         return (hit - np.log(logits.reshape(-1, n) @ np.ones(n, np.float32))).reshape(targets.shape)
 
 
-def trained(inputs: np.ndarray, targets: np.ndarray, classes: int, steps: int = 400, batch: int = 128, rate: float = 0.01) -> Tables:
-    """inputs: windows of classes, with ``classes`` for padding; targets: classes, -1 for none."""
+class Model(NamedTuple):
+    """Parameters, with the running means of their gradients and squared gradients."""
+
+    values: dict[str, np.ndarray]
+    means: tuple[dict[str, np.ndarray], dict[str, np.ndarray]]
+    steps: int
+
+    def tables(self) -> Tables:
+        p, classes = self.values, len(self.values["bias"])
+        match = np.exp(np.clip(p["embed"] @ p["query"] @ (p["embed"] @ p["key"]).T * WIDTH**-0.5, -30, 30))
+        match[:, classes] = 0  # nothing attends to padding
+        match[classes] = 1
+        own = p["embed"] @ p["out"] + p["bias"]
+        return Tables(*(t.astype(np.float32) for t in (match, np.exp(p["age"])[np.maximum(_AGE, 0)] * _PAST, p["embed"] @ p["value"] @ p["out"], own)))
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.values.values()])
+
+    def with_values(self, flat: np.ndarray) -> Model:
+        cuts = np.cumsum([v.size for v in self.values.values()])[:-1]
+        return self._replace(values={k: part.reshape(v.shape) for (k, v), part in zip(self.values.items(), np.split(flat, cuts), strict=True)})
+
+
+def begun(classes: int) -> Model:
     random = np.random.default_rng(5)
     shapes = {"embed": (classes + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, classes), "age": (WINDOW,), "bias": (classes,)}
-    p = {k: random.standard_normal(s) * (0.2 if len(s) > 1 else 0) for k, s in shapes.items()}
-    m, v = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
+    return Model({k: random.standard_normal(s) * (0.2 if len(s) > 1 else 0) for k, s in shapes.items()}, tuple({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2)), 0)
+
+
+def trained(model: Model, inputs: np.ndarray, targets: np.ndarray, steps: int, batch: int = 128, rate: float = 0.01, slowing: bool = True) -> Model:
+    """The model after more steps. inputs: windows of classes, with ``classes`` for padding; targets: classes, -1 for none; slowing: the second half of the steps gets ever smaller."""
+    random, classes = np.random.default_rng(5 + model.steps), len(model.values["bias"])
+    p, m, v = ({k: x.copy() for k, x in part.items()} for part in (model.values, *model.means))
     scale, age = WIDTH**-0.5, np.maximum(_AGE, 0)
     for step in range(1, steps + 1 if len(inputs) else 1):
         rows = random.integers(0, len(inputs), batch)
@@ -79,14 +106,11 @@ def trained(inputs: np.ndarray, targets: np.ndarray, classes: int, steps: int =
         de = dk @ p["key"].T + dv @ p["value"].T
         de[:, -STRIDE:] += dh + dq @ p["query"].T
         flat = lambda t: t.reshape(-1, t.shape[-1])
-        grad = {"embed": np.zeros(shapes["embed"]), "query": flat(last).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv), "out": flat(h).T @ flat(d), "age": np.bincount(age.ravel(), (ds.sum(axis=0) * _PAST).ravel(), WINDOW), "bias": d.sum(axis=(0, 1))}
+        grad = {"embed": np.zeros(p["embed"].shape), "query": flat(last).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv), "out": flat(h).T @ flat(d), "age": np.bincount(age.ravel(), (ds.sum(axis=0) * _PAST).ravel(), WINDOW), "bias": d.sum(axis=(0, 1))}
         np.add.at(grad["embed"], x, de)
+        done, pace = model.steps + step, min(1.0, 2 - 2 * step / steps) if slowing else 1.0
         for name, g in grad.items():
             m[name] = 0.9 * m[name] + 0.1 * g
             v[name] = 0.99 * v[name] + 0.01 * g**2
-            p[name] -= rate * min(1.0, 2 - 2 * step / steps) * (m[name] / (1 - 0.9**step)) / (np.sqrt(v[name] / (1 - 0.99**step)) + 1e-8)
-    match = np.exp(np.clip(p["embed"] @ p["query"] @ (p["embed"] @ p["key"]).T * scale, -30, 30))
-    match[:, classes] = 0  # nothing attends to padding
-    match[classes] = 1
-    own = p["embed"] @ p["out"] + p["bias"]
-    return Tables(*(t.astype(np.float32) for t in (match, np.exp(p["age"])[age] * _PAST, p["embed"] @ p["value"] @ p["out"], own)))
+            p[name] -= rate * pace * (m[name] / (1 - 0.9**done)) / (np.sqrt(v[name] / (1 - 0.99**done)) + 1e-8)
+    return Model(p, (m, v), model.steps + (steps if len(inputs) else 0))

@@ -28,7 +28,7 @@ from tillroll.llm.jaccard import whole_groups
 from tillroll.llm.sampling import bounded, fold
 from tillroll.llm.store import saved
 
-FREQUENT, TRAIN_DOCS = 0.001, 400
+FREQUENT, TRAIN_DOCS, STEP_WINDOWS = 0.001, 400, 2048
 CLASSES, SINGLE = 64, 47  # classes in all; subwords with one of their own. The last is the end.
 BLOCK_WORDS, BLOCK_DOCS = 4_000_000, 60_000
 
@@ -161,6 +161,26 @@ def classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return own, np.log10((counts + 1) / np.bincount(own, counts + 1, CLASSES)[own])
 
 
+def refined(docs: DataFrame, model: at.Model, own: np.ndarray, tokenizer: str, folder: str | None) -> at.Model:
+    """The model trained further on all documents. own: the class of every subword."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, size = _subwords(tokenizer, folder)
+        mine = model
+        for chunk in tx.chunks(batches):
+            w = tx.words(chunk["text"], lower=True)
+            ids, n = subwords.of(w)
+            ids, first = _ended(ids, np.concatenate([[0], np.cumsum(n)])[w.first], size)
+            inputs, target = at.windows(own[ids], first, CLASSES - 1, CLASSES)
+            mine = at.trained(mine, inputs, np.where(target >= 0, own[ids][target], -1), -(-len(inputs) // STEP_WINDOWS), rate=0.003, slowing=False)
+        steps, flat = mine.steps - model.steps, mine.flat()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * steps), pa.array(np.full(len(flat), steps))], names=["spot", "value", "steps"])
+
+    sums = docs.select("text").mapInArrow(run, "spot long, value double, steps long").groupBy("spot").agg(F.sum("value").alias("value"), F.sum("steps").alias("steps"))
+    mean = sums.where("steps > 0").orderBy("spot").toPandas()  # a row per parameter
+    return model.with_values((mean["value"] / mean["steps"]).to_numpy()) if len(mean) else model
+
+
 def scored(docs: DataFrame, folds: int = 7, held_out: int = 2, tokenizer: str = "piece_bpe_32k.model", folder: str | None = None) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every row; learns from all folds but one."""
     spark = docs.sparkSession
@@ -177,7 +197,8 @@ def scored(docs: DataFrame, folds: int = 7, held_out: int = 2, tokenizer: str =
     ids, n = subwords.of(sample)
     ids, first = _ended(ids, np.concatenate([[0], np.cumsum(n)])[sample.first], size)
     inputs, target = at.windows(own[ids], first, CLASSES - 1, CLASSES)
-    model = at.trained(inputs, np.where(target >= 0, own[ids][target], -1), CLASSES)
+    model = at.trained(at.begun(CLASSES), inputs, np.where(target >= 0, own[ids][target], -1), 400)
+    model = refined(docs.where("train"), model, own, tokenizer, folder).tables()
 
     posts = saved(postings(docs, frequent, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
     often = sum((np.frombuffer(r[0], np.int64) for r in posts.where("bucket = -2").select("a").toLocalIterator()), np.zeros(len(frequent), np.int64))
