@@ -45,22 +45,31 @@ def _ended(ids: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np
     return np.insert(ids, first[1:], end), first + np.arange(len(first))
 
 
-def survey(docs: DataFrame, tokenizer: str, folder: str | None) -> DataFrame:
-    """What is frequent in the training documents: ``word`` hashes that are so in some chunk, and counts of all subword ids."""
+WORD, SUBWORD, PARAMETER, STEPS = range(4)
+
+
+def survey(docs: DataFrame, model: at.Model, own: np.ndarray, tokenizer: str, folder: str | None) -> DataFrame:
+    """What the training documents hold, in one pass: WORD, hashes of words that are frequent in some chunk; SUBWORD, counts of ids; PARAMETER, the model's parameters after training on a task's documents, times its STEPS. own: the class of every subword."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, size = _subwords(tokenizer, folder)
-        total, words = np.zeros(size + 1, np.int64), np.zeros(0, np.uint64)
+        total, words, mine = np.zeros(size + 1, np.int64), np.zeros(0, np.uint64), model
         for chunk in tx.chunks(batches):
             w = tx.words(chunk["text"], lower=True)
-            total += np.bincount(subwords.of(w)[0], minlength=size + 1)
-            total[size] += len(chunk)
+            ids, n = subwords.of(w)
+            ids, first = _ended(ids, np.concatenate([[0], np.cumsum(n)])[w.first], size)
+            total += np.bincount(ids, minlength=size + 1)
             key, n = np.unique(w.hash, return_counts=True)
             words = np.union1d(words, key[n > max(2, FREQUENT * len(w.hash))])
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array([True] * len(words) + [False] * len(ids)), pa.array(np.concatenate([words.view(np.int64), ids])), pa.array(np.concatenate([np.ones(len(words), np.int64), total[ids]]))], names=["word", "id", "n"])
+            inputs, target = at.windows(own[ids], first, CLASSES - 1, CLASSES)
+            mine = at.trained(mine, inputs, np.where(target >= 0, own[ids][target], -1), -(-len(inputs) // STEP_WINDOWS), rate=0.003, slowing=False)
+        ids, steps = np.flatnonzero(total), mine.steps - model.steps
+        flat = mine.flat() * steps
+        parts = [(WORD, words.view(np.int64), np.ones(len(words))), (SUBWORD, ids, total[ids]), (PARAMETER, np.arange(len(flat)), flat), (STEPS, np.zeros(1, np.int64), np.array([steps]))]
+        for kind, key, n in parts:
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key), pa.array(n.astype(np.float64))], names=["kind", "id", "n"])
 
-    return docs.select("text").mapInArrow(run, "word boolean, id long, n long").groupBy("word", "id").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "kind int, id long, n double").groupBy("kind", "id").agg(F.sum("n").alias("n"))
 
 
 def postings(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
@@ -150,55 +159,39 @@ def by_document(ids: DataFrame, sums: DataFrame) -> DataFrame:
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, "doc_id long, rest double, rest_known long")
 
 
-def classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class and log10 of the share in it of every subword; the last one is the end. Frequent subwords are classes of their own, the others are dealt by frequency."""
+def classes(counts: np.ndarray) -> np.ndarray:
+    """The class of every subword; the last one is the end. Frequent subwords are classes of their own, the others are dealt by frequency."""
     order = np.argsort(-counts[:-1], kind="stable")
     own, groups = np.zeros(len(counts), np.int64), CLASSES - 1 - SINGLE
     own[order[:SINGLE]] = np.arange(min(SINGLE, len(order)))
     mass = np.cumsum(counts[order[SINGLE:]] + 1)
     own[order[SINGLE:]] = SINGLE + np.minimum(groups - 1, mass * groups // (mass[-1] + 1))
     own[-1] = CLASSES - 1
-    return own, np.log10((counts + 1) / np.bincount(own, counts + 1, CLASSES)[own])
-
-
-def refined(docs: DataFrame, model: at.Model, own: np.ndarray, tokenizer: str, folder: str | None) -> at.Model:
-    """The model trained further on all documents. own: the class of every subword."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, size = _subwords(tokenizer, folder)
-        mine = model
-        for chunk in tx.chunks(batches):
-            w = tx.words(chunk["text"], lower=True)
-            ids, n = subwords.of(w)
-            ids, first = _ended(ids, np.concatenate([[0], np.cumsum(n)])[w.first], size)
-            inputs, target = at.windows(own[ids], first, CLASSES - 1, CLASSES)
-            mine = at.trained(mine, inputs, np.where(target >= 0, own[ids][target], -1), -(-len(inputs) // STEP_WINDOWS), rate=0.003, slowing=False)
-        steps, flat = mine.steps - model.steps, mine.flat()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * steps), pa.array(np.full(len(flat), steps))], names=["spot", "value", "steps"])
-
-    sums = docs.select("text").mapInArrow(run, "spot long, value double, steps long").groupBy("spot").agg(F.sum("value").alias("value"), F.sum("steps").alias("steps"))
-    mean = sums.where("steps > 0").orderBy("spot").toPandas()  # a row per parameter
-    return model.with_values((mean["value"] / mean["steps"]).to_numpy()) if len(mean) else model
+    return own
 
 
 def scored(docs: DataFrame, folds: int = 7, held_out: int = 2, tokenizer: str = "piece_bpe_32k.model", folder: str | None = None) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every row; learns from all folds but one."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (fold(F.col("doc_id"), folds) != held_out).alias("train"))
-    seen = saved(survey(docs.where("train"), tokenizer, folder))
-    frequent = np.sort(np.array([r[0] for r in seen.where("word").select("id").collect()], np.int64).view(np.uint64))  # at most 1 / FREQUENT from a chunk
-    table = seen.where("not word").select("id", "n").toPandas()  # at most the vocabulary
     subwords, size = _subwords(tokenizer, folder)
-    counts = np.zeros(size + 1, np.int64)
-    counts[table["id"]] = table["n"]
-    own, share = classes(counts)
-
     sample = tx.words(bounded(docs.where("train"), TRAIN_DOCS, "doc_id").select("text").toArrow()["text"].combine_chunks(), lower=True)
     ids, n = subwords.of(sample)
     ids, first = _ended(ids, np.concatenate([[0], np.cumsum(n)])[sample.first], size)
+    own = classes(np.bincount(ids, minlength=size + 1))
     inputs, target = at.windows(own[ids], first, CLASSES - 1, CLASSES)
     model = at.trained(at.begun(CLASSES), inputs, np.where(target >= 0, own[ids][target], -1), 400)
-    model = refined(docs.where("train"), model, own, tokenizer, folder).tables()
+
+    seen = saved(survey(docs.where("train"), model, own, tokenizer, folder))
+    frequent = np.sort(np.array([r[0] for r in seen.where(F.col("kind") == WORD).select("id").collect()], np.int64).view(np.uint64))  # at most 1 / FREQUENT from a chunk
+    table = seen.where(F.col("kind") > WORD).orderBy("id").toPandas()  # at most the vocabulary and a row per parameter
+    counted, steps = table[table["kind"] == SUBWORD], table.loc[table["kind"] == STEPS, "n"].sum()
+    counts = np.zeros(size + 1, np.int64)
+    counts[counted["id"]] = counted["n"]
+    share = np.log10((counts + 1) / np.bincount(own, counts + 1, CLASSES)[own])
+    if steps:
+        model = model.with_values((table.loc[table["kind"] == PARAMETER, "n"] / steps).to_numpy())
+    model = model.tables()
 
     posts = saved(postings(docs, frequent, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
     often = sum((np.frombuffer(r[0], np.int64) for r in posts.where("bucket = -2").select("a").toLocalIterator()), np.zeros(len(frequent), np.int64))
