@@ -31,6 +31,7 @@ QUERIES = {
     "raw_null_profile": audits.raw_null_profile,
     "products_bought_together": star.products_bought_together,
     "suspicious_sale_lines": star.suspicious_sale_lines,
+    "revenue_change_by_cause": star.revenue_change_by_cause,
     "sales_cube": star.sales_cube,
 }
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ STAGED_INVOICE_COLUMNS = [
 ]
 
 
-def stage_invoices(raw: DataFrame, dated: bool = True) -> DataFrame:
+def stage_invoices(raw: DataFrame, dated: bool = True, carried: Iterable[str] = ()) -> DataFrame:
     """Rename and cast the raw invoice columns and parse the invoice date; drops no row.
 
     Column names of the raw table are matched ignoring case. Without ``dated``, the date is left out:
-    Spark parses it even where no later step uses it.
+    Spark parses it even where no later step uses it. ``carried`` names further columns to keep.
     """
     # Through explode, so that filters on the date don't parse it a second time.
     parsed = F.explode(F.array(normalize_timestamps(F.col("InvoiceDate").cast("string")))).alias("invoice_datetime")
@@ -37,6 +39,7 @@ def stage_invoices(raw: DataFrame, dated: bool = True) -> DataFrame:
         F.col("UnitPrice").cast("double").alias("unit_price"),
         round_to_long(F.col("CustomerID").cast("double")).alias("customer_id"),
         F.col("Country").cast("string").alias("country"),
+        *carried,
     )
 
 

@@ -304,6 +304,24 @@ SELECT * FROM f WHERE price_suspect OR quantity_suspect
 """
 )
 
+REVENUE_CHANGE_BY_CAUSE_SQL = _with(
+    """
+    , sold AS (
+      SELECT stock_code, CAST(year(invoice_datetime) AS BIGINT) AS year, CAST(month(invoice_datetime) AS BIGINT) AS month,
+        sum(quantity) AS units, sum(CAST(round(line_total, 6) AS DECIMAL(38, 6))) AS revenue
+      FROM invoice_lines WHERE invoice_datetime IS NOT NULL AND description IS NOT NULL GROUP BY ALL
+    ), pairs AS (
+      SELECT coalesce(n.year, b.year + 1) AS year, coalesce(n.month, b.month) AS month, n.revenue, b.revenue AS before,
+        n.revenue - b.revenue / b.units * n.units AS price, (n.units - b.units) * (b.revenue / b.units) AS volume
+      FROM sold n FULL JOIN sold b ON n.stock_code = b.stock_code AND n.year = b.year + 1 AND n.month = b.month
+    )
+    SELECT year, month, CAST(sum(revenue) AS DOUBLE) AS revenue, CAST(sum(before) AS DOUBLE) AS revenue_year_before,
+      coalesce(round(sum(price), 6), 0) AS price_effect, coalesce(round(sum(volume), 6), 0) AS volume_effect,
+      coalesce(CAST(sum(revenue) FILTER (before IS NULL) AS DOUBLE), 0) AS new_products,
+      coalesce(CAST(-sum(before) FILTER (revenue IS NULL) AS DOUBLE), 0) AS dropped_products
+    FROM pairs GROUP BY year, month HAVING count(revenue) > 0 AND count(before) > 0
+    """
+)
 SALES_CUBE_SQL = _with(
     """
 SELECT c.country, d.year, d.month, p.stock_code, CAST(count(*) AS BIGINT) AS lines,
@@ -319,6 +337,7 @@ GROUP BY CUBE (c.country, (d.year, d.month), p.stock_code)
 ALL: dict[str, str] = {
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "suspicious_sale_lines": SUSPICIOUS_SALE_LINES_SQL,
+    "revenue_change_by_cause": REVENUE_CHANGE_BY_CAUSE_SQL,
     "sales_cube": SALES_CUBE_SQL,
     "stage_invoices": STAGE_INVOICES_SQL,
     "stage_country": STAGE_COUNTRY_SQL,

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import articles, baskets, cube, customers, periods, reports, returns, staging, star, suspects
+from tillroll.operators import articles, baskets, changes, cube, customers, periods, reports, returns, staging, star, stock, suspects
 from tillroll.sources.store import TableStore, open_store
 from tillroll.sources.tables import scan_table
 
@@ -219,3 +220,13 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 def best_sellers_by_article(spark: SparkSession, source_dir: str) -> DataFrame:
     """Articles by units sold, with all their prices, spellings and stock codes taken together."""
     return articles.best_sellers_by_article(RetailStar.from_folder(spark, source_dir).lines, open_store(spark, source_dir, "articles"))
+
+
+def revenue_change_by_cause(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's revenue change against a year before, by prices, volumes, new and dropped products."""
+    return changes.revenue_change_by_cause(RetailStar.from_folder(spark, source_dir).lines)
+
+
+def reorder_levels(spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The stock of each product that covers the next four weeks' sales nine times out of ten."""
+    return stock.reorder_levels(RetailStar.from_folder(spark, source_dir).lines, as_of)

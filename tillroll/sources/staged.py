@@ -65,11 +65,19 @@ def latest_uploads(staged_files: DataFrame, file_names: Iterable[str] | None = N
     uploads = staged_files
     if file_names is not None:
         uploads = uploads.where(F.col("file_name").isin(list(file_names)))
+    return _first_rows(uploads, ["file_name"], [F.desc("staged_at")])
+
+
+def distinct_uploads(staged_files: DataFrame) -> DataFrame:
+    """Every upload, earlier ones of a file name included, with rows listed twice taken once."""
+    return _first_rows(staged_files, ["file_name", "staged_at"], [])
+
+
+def _first_rows(uploads: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     placed = _with_position(uploads)
-    newest_first = Window.partitionBy("file_name").orderBy(F.desc("staged_at"), "_position")
     superseded = (
         placed.select("file_name", "staged_at", "_position")
-        .withColumn("_age", F.row_number().over(newest_first))
+        .withColumn("_age", F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "_position")))
         .where("_age > 1")
         .select("_position")
     )

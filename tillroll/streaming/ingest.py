@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.numbering import invoice_numbers, missing_numbers
+from tillroll.operators.staging import stage_invoices
 from tillroll.plans.star import RetailStar, write_reports, write_star
 from tillroll.sources.staged import RAW_COLUMNS, parse_records, split_records
 from tillroll.sources.store import TableStore, open_store
@@ -89,3 +91,9 @@ def update_reports_from_uploads(spark: SparkSession, source_dir: str) -> DataFra
     write_star(store, RetailStar(records, scan_table(spark, source_dir, "country")))
     write_reports(store)
     return store.read("report_year_invoices").orderBy("year", "month")
+
+
+def missing_invoice_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in new uploads, then list the runs of invoice numbers that none of their records carries."""
+    numbers = invoice_numbers(stage_invoices(stream_ingest_invoice_files(spark, source_dir)))
+    return missing_numbers(open_store(spark, source_dir, "uploads").replace(numbers, "invoice_numbers")).orderBy("first_missing")
