@@ -145,6 +145,26 @@ def test_contexts_of_seeds_find_other_numbers(spark):
     assert personal.without("call +1 555 now", "phone:5:11") == "call [PHONE] now"
 
 
+def test_finds_lead_to_further_patterns(spark):
+    # made-up numbers: those in the second sentence never stand beside a seed
+    seeds = [f"you can call me at +1 555 010 {1000 + i} today" for i in range(30)]
+    both = [text for i in range(4) for text in (f"you can call me at 555 020 {1000 + i} today", f"his pager has number 555 020 {1000 + i} since")]
+    docs = frame(spark, list(enumerate([*seeds, *both, "his pager has number 555 030 7777 since", "the part has order 555 030 8888 now"])))
+    for rounds, spans in ((1, ""), (3, "phone:21:33")):
+        got = {r.doc_id: r.spans for r in personal.find_personal_data(docs, rounds=rounds).collect()}
+        assert (got[38], got[39]) == (spans, "")
+
+
+def test_personal_data_columns_match_seeds(spark, odd_documents):
+    texts = {r.doc_id: r.text or "" for r in odd_documents.collect()}
+    for r in personal.find_personal_data(odd_documents).collect():
+        base = personal.seeds(texts[r.doc_id])
+        assert [r[f"n_{k}"] for k in personal.KINDS] == [sum(s[0] == k for s in base) for k in personal.KINDS]
+        assert r.base_sha256 == hashlib.sha256(personal.joined(base).encode()).hexdigest()
+        spans = [(k, int(a), int(b)) for k, a, b in (x.split(":") for x in r.spans.split(",") if x)]
+        assert set(base) <= set(spans) and spans == sorted(spans, key=lambda s: (s[1], personal.KINDS.index(s[0])))
+
+
 def test_weights_meet_entropy_and_repetition_limit(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.when(F.col("id") < 3000, "x").when(F.col("id") < 3900, "y").otherwise("z").alias("source"))
     shares = {r.source: r.weight for r in mixing.mixed(docs, None, entropy=1.0).select("source", "weight").distinct().collect()}

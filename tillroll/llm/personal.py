@@ -4,7 +4,7 @@ Seeds are identifiers that have a fixed form: e-mail addresses, IP addresses, pa
 valid check digit and international phone numbers. The words around them are lexical patterns
 ("call me at _", "_ is my number"). Patterns and the instances that they surround form a graph:
 Spark scores a pattern by how sure its instances are, and an instance by how sure its patterns are,
-several times over. What stands in a sure pattern and looks like its kind, but has no fixed form
+several times over, so that what one pattern finds leads to the next. What stands in a sure pattern and looks like its kind, but has no fixed form
 (a phone number without a country code, "name at host dot com"), is an identifier too.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import text as tx
@@ -128,35 +128,41 @@ def sightings(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, FOUND)
 
 
+def fitting(kind: str, learned: str) -> Column:
+    """Whether a possible identifier looks like what a pattern stands for."""
+    return (F.col(kind) == "email") == (F.col(learned) == "email")
+
+
 def sure_patterns(seen: DataFrame, rounds: int = 3, least: float = 0.5, support: int = 3) -> DataFrame:
     """Patterns whose instances are mostly identifiers of one kind: pattern, kind and score.
 
-    A pattern's score is the mean confidence of its distinct instances, with one doubtful instance
-    added; patterns with fewer than ``support`` distinct seeds aren't scored. An instance's
-    confidence is 1 for seeds, else that of its surest pattern.
+    Seeds are certain. In each round, a pattern's score is the mean confidence of its distinct instances, with one
+    doubtful instance added; it is sure from ``least`` on, if ``support`` of them are identifiers. What
+    stands in sure patterns is then an identifier too, as certain as the surest of them, and supports further
+    patterns in the next round, also such as no seed stands in. Of equal kinds the last by name counts.
     """
     edges = saved(seen.groupBy("pattern", "instance", "kind", "seed").count().drop("count"))
-    seeded = edges.where("seed").groupBy("pattern", "kind").agg(F.count("*").alias("n")).where(F.col("n") >= support)
-    able = saved(seeded.groupBy("pattern").agg(F.max_by("kind", "n").alias("as"), F.max("n").alias("n_seeds")))
-    graph = edges.join(able, "pattern").withColumn("own", F.col("seed") & (F.col("kind") == F.col("as")))
-    trust = None
-    for _ in range(rounds):
-        sure = F.when(F.col("own"), 1.0).when(F.col("seed"), 0.0)
-        rows = graph if trust is None else graph.join(trust, ["instance", "as"], "left")
-        sure = sure.otherwise(F.lit(0.0) if trust is None else F.coalesce("trust", F.lit(0.0)))
-        scores = saved(rows.groupBy("pattern", "as").agg((F.sum(sure) / (F.count("*") + 1)).alias("score")))
-        trust = graph.where(~F.col("seed")).join(scores, ["pattern", "as"]).groupBy("instance", "as").agg(F.max("score").alias("trust"))
-    return scores.where(F.col("score") >= least).select("pattern", F.col("as").alias("learned"), "score")
+    # Patterns that only seeds stand in find nothing.
+    able = edges.groupBy("pattern").agg(F.count("*").alias("n"), F.bool_and("seed").alias("known")).where((F.col("n") >= support) & ~F.col("known"))
+    graph = saved(edges.join(able.drop("known"), "pattern"))
+    certain, open_ = graph.where("seed").select("pattern", "n", F.col("kind").alias("learned"), F.lit(1.0).alias("trust")), graph.where(~F.col("seed"))
+    votes = certain
+    for left in reversed(range(rounds)):
+        scores = votes.groupBy("pattern", "n", "learned").agg(F.count("*").alias("votes"), F.round(F.sum("trust") / (F.col("n") + 1), 9).alias("score")).where((F.col("votes") >= support) & (F.col("score") >= least))
+        sure = saved(scores.groupBy("pattern").agg(F.max(F.struct("score", "learned")).alias("best")).select("pattern", "best.learned", "best.score"))
+        if left:
+            found = open_.join(sure, "pattern").where(fitting("kind", "learned")).groupBy("instance", "kind").agg(F.max(F.struct("score", "learned")).alias("best"))
+            votes = certain.unionByName(open_.join(found, ["instance", "kind"]).select("pattern", "n", "best.learned", F.col("best.score").alias("trust")))
+    return sure
 
 
 def find_personal_data(docs: DataFrame, **options) -> DataFrame:
-    """One row per document: counts and checksum of the seeds, and all spans with those found by patterns (``kind:start:end``, code points, end exclusive)."""
+    """One row per document: counts and checksum of the seeds, and all spans with those found by patterns (``kind:start:end``, code points, end exclusive). A null text has none."""
     found = saved(sightings(docs))
     seen = found.select("doc_id", F.explode("sightings").alias("s")).select("doc_id", "s.*")
     sure = sure_patterns(seen, **options)
-    fits = F.when(F.col("kind") == "email", F.col("learned") == "email").otherwise(F.col("learned").isin("phone", "card", "ip"))
     more = (
-        seen.where(~F.col("seed")).join(sure, "pattern").where(fits)
+        seen.where(~F.col("seed")).join(sure, "pattern").where(fitting("kind", "learned"))
         .groupBy("doc_id", "start", "end").agg(F.max_by("learned", F.struct("score", "learned")).alias("kind"))
         .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("more"))
     )
