@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's ``spark.checkpoint.dir``; a new local folder where a session has none."""
+    """The cluster's ``spark.checkpoint.dir``. Without one, a new local folder if Spark runs in one process; other sessions must name one."""
     conf = spark.sparkContext.getConf()
-    if not conf.contains("spark.checkpoint.dir"):
-        conf = None
-    return conf.get("spark.checkpoint.dir") if conf else tempfile.mkdtemp(prefix="corpus-")
+    if conf.contains("spark.checkpoint.dir"):
+        return conf.get("spark.checkpoint.dir")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return tempfile.mkdtemp(prefix="corpus-")
 
 
 def saved(df: DataFrame, codec: str = "zstd") -> DataFrame:
