@@ -209,6 +209,13 @@ def test_languages_with_rare_letters_stay_apart(spark):
     assert_all_identified(spark, rows)
 
 
+def test_texts_of_marks_alone_have_no_language(spark):
+    rows = made_up_language("aa", "abcdefgh", 0, 50, 1)
+    docs = spark.createDataFrame([*rows, (50, "\u0301 \u0308 12", None), (51, "e\u0301", None), (52, None, "aa")], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.identify_languages(docs).where("doc_id >= 50").collect()}
+    assert got == {50: "und", 51: "aa", 52: "und"}
+
+
 def test_fertility_rejects_noise_and_keeps_prose(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     judged = fertility.judged(docs).join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").where("not base_failed")

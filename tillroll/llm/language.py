@@ -34,17 +34,19 @@ PAD, OTHER = 0, 1  # symbols before those of a sample's bytes
 class Parser(NamedTuple):
     languages: list[str]
     letter: np.ndarray  # each code point's lower case, or a space
+    mark: np.ndarray  # whether a code point is only a mark on a letter
     symbol: list[np.ndarray]  # by language, of each byte; OTHER for those that its sample lacks
     steps: list[np.ndarray]  # next state and whether a phrase ended, by state and symbol
 
 
-def letters() -> np.ndarray:
-    """The lower case of every code point that is a letter or a mark on one, a space for all others."""
-    table = np.full(0x110000, SPACE, np.uint32)
+def letters() -> tuple[np.ndarray, np.ndarray]:
+    """The lower case of every code point that is a letter or a mark on one, a space for all others; and which are marks."""
+    table, mark = np.full(0x110000, SPACE, np.uint32), np.zeros(0x110000, bool)
     for i, c in enumerate(map(chr, range(len(table)))):
-        if c.isalpha() or unicodedata.category(c)[0] == "M":
+        mark[i] = unicodedata.category(c)[0] == "M"
+        if c.isalpha() or mark[i]:
             table[i] = ord(c.lower()[0])
-    return table
+    return table, mark
 
 
 def normal(text: str, letter: np.ndarray) -> str:
@@ -96,7 +98,7 @@ def filled(passages: list[str]) -> str:
 
 def learned(docs: DataFrame) -> Parser:
     """docs: text and lang of labelled documents."""
-    letter, size = letters(), F.length("text")
+    (letter, mark), size = letters(), F.length("text")
     usable = docs.where("lang is not null").where(size > 0)
     sizes = usable.groupBy("lang").agg(F.count("*"), F.avg(F.least(size, F.lit(SAMPLE_CHARS)))).collect()  # one row a language
     chosen = F.lit(False)
@@ -108,7 +110,7 @@ def learned(docs: DataFrame) -> Parser:
     for r in usable.where(chosen).select("doc_id", "lang", passage).orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
         passages[r["lang"]].append(normal(r["text"], letter) + " ")
     texts = {lang: filled(own) for lang, own in passages.items()}
-    parser = Parser(list(texts), letter, [], [])
+    parser = Parser(list(texts), letter, mark, [], [])
     for text in texts.values():
         raw = np.frombuffer(text.encode(), np.uint8)
         own, symbol = np.unique(raw), np.full(256, OTHER, np.uint8)
@@ -140,7 +142,7 @@ def phrases(parser: Parser, data: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def identified(docs: DataFrame, parser: Parser) -> DataFrame:
-    """doc_id, lang_pred and score of every row: ``und`` and 0 for a null text or one without letters.
+    """doc_id, lang_pred and score of every row: ``und`` and 0 for a null text or one without letters. Of equally good languages the first by name wins.
 
     The score is the winner's share if every phrase more makes a language e times less likely.
     """
@@ -153,6 +155,7 @@ def identified(docs: DataFrame, parser: Parser) -> DataFrame:
             data, offsets = tx.utf8(chunk["text"])
             points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
             at = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+            marks = own.mark[points]
             points = own.letter[points]
             blank = points == SPACE
             keep = ~blank
@@ -160,7 +163,7 @@ def identified(docs: DataFrame, parser: Parser) -> DataFrame:
             raw = np.frombuffer(points[keep].tobytes().decode("utf-32-le").encode(), np.uint8)
             size = 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)  # bytes of each letter
             place = np.concatenate([[0], np.cumsum(keep * size)])[at]
-            letters = np.diff(np.concatenate([[0], np.cumsum(~blank)])[at])
+            letters = np.diff(np.concatenate([[0], np.cumsum(~blank & ~marks)])[at])
             best, score = np.full(len(chunk), len(own.languages)), np.zeros(len(chunk))
             if own.languages:
                 n = phrases(own, raw, place)
