@@ -1,116 +1,156 @@
-"""A small causal self-attention model, trained in numpy.
+"""A small causal self-attention model over subwords, trained in numpy.
 
-It predicts the class of the next subword from the classes of up to ``WINDOW`` subwords before it. As
-the inputs are classes, everything that doesn't depend on their order is looked up in tables of pairs
-of classes when texts are scored.
+It predicts the next symbol (a subword, or a group of rare ones) from up to ``WINDOW`` symbols before
+it. The prediction has two steps, both made from the same attention state: first a group of symbols,
+then the symbol within its group. Groups hold equal shares of the text, so that a prediction looks
+at few symbols, however many there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-WINDOW, STRIDE, WIDTH = 16, 12, 24  # a window scores its last STRIDE places; the others are context
+WINDOW, STRIDE, WIDTH = 32, 24, 24  # a window scores its last STRIDE places; the others are context
+GROUPS, BLOCK = 48, 1 << 14  # how many groups; places predicted at once
 _AGE = np.arange(WINDOW - STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
 _PAST = _AGE >= 0
+_HIDDEN = np.float32(-1e9)
+_LIMIT, _FINE = 20, 1600  # exponentials are looked up: inputs from -20 to 20, in steps of 1 / 1600
+_EXP = np.exp((np.arange(2 * _LIMIT * _FINE + 1) + 0.5) / _FINE - _LIMIT).astype(np.float32)
 
 
-def windows(classes: np.ndarray, first: np.ndarray, end: int, pad: int) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs of all windows, and the place in ``classes`` that each scored position predicts, -1 for none; first: where each text starts. Every text begins after an ``end``."""
+def _exp(z: np.ndarray) -> np.ndarray:
+    """Exponentials to three digits, at a fraction of the time of exact ones; overwrites z."""
+    z *= np.float32(_FINE)
+    z += np.float32(_LIMIT * _FINE)
+    return _EXP.take(np.clip(z, 0, len(_EXP) - 1, out=z).astype(np.intp))
+
+
+def windows(symbols: np.ndarray, first: np.ndarray, end: int, pad: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs of all windows, and the place in ``symbols`` that each scored position predicts, -1 for none; first: where each text starts. Every text begins after an ``end``."""
     n = np.diff(first)
     count = -(-n // STRIDE)
     text = np.repeat(np.arange(len(n)), count)
     at = STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
     target = at[:, None] + np.arange(STRIDE)
     source = at[:, None] + np.arange(STRIDE - WINDOW, STRIDE) - 1  # relative to the text
-    inputs = classes[np.clip(first[text][:, None] + source, 0, max(0, len(classes) - 1))]
+    inputs = symbols[np.clip(first[text][:, None] + source, 0, max(0, len(symbols) - 1))]
     inputs = np.where(source == -1, end, np.where((source < -1) | (source >= n[text][:, None]), pad, inputs))
     return inputs, np.where(target < n[text][:, None], first[text][:, None] + target, -1)
 
 
-class Tables(NamedTuple):
-    match: np.ndarray  # exp of query times key, by classes
-    age: np.ndarray  # exp of the bias for the distance, 0 for places to come
-    carried: np.ndarray  # what an attended class adds to the next class's logits
-    own: np.ndarray  # what the last class adds
-
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural logarithms for the classes in targets, one for each scored place."""
-        inputs = inputs.astype(np.int32)
-        last = inputs[:, -STRIDE:]
-        weight = self.match.ravel().take((last * np.int32(len(self.match)))[:, :, None] + inputs[:, None, :])
-        weight *= self.age
-        weight /= (weight @ np.ones(WINDOW, np.float32))[:, :, None]
-        logits = weight @ self.carried.take(inputs, axis=0)
-        logits += self.own.take(last, axis=0)
-        n = logits.shape[-1]
-        hit = logits.ravel().take(np.arange(0, logits.size, n) + targets.ravel())
-        np.exp(logits, out=logits)
-        return (hit - np.log(logits.reshape(-1, n) @ np.ones(n, np.float32))).reshape(targets.shape)
-
-
 class Model(NamedTuple):
-    """Parameters, with the running means of their gradients and squared gradients."""
+    """Parameters, with the running means of their gradients and squared gradients. Group g holds the symbols from cuts[g] to cuts[g + 1] - 1."""
 
     values: dict[str, np.ndarray]
     means: tuple[dict[str, np.ndarray], dict[str, np.ndarray]]
     steps: int
-
-    def tables(self) -> Tables:
-        p, classes = self.values, len(self.values["bias"])
-        match = np.exp(np.clip(p["embed"] @ p["query"] @ (p["embed"] @ p["key"]).T * WIDTH**-0.5, -30, 30))
-        match[:, classes] = 0  # nothing attends to padding
-        match[classes] = 1
-        own = p["embed"] @ p["out"] + p["bias"]
-        return Tables(*(t.astype(np.float32) for t in (match, np.exp(p["age"])[np.maximum(_AGE, 0)] * _PAST, p["embed"] @ p["value"] @ p["out"], own)))
+    cuts: np.ndarray
 
     def flat(self) -> np.ndarray:
         return np.concatenate([v.ravel() for v in self.values.values()])
 
     def with_values(self, flat: np.ndarray) -> Model:
         cuts = np.cumsum([v.size for v in self.values.values()])[:-1]
-        return self._replace(values={k: part.reshape(v.shape) for (k, v), part in zip(self.values.items(), np.split(flat, cuts), strict=True)})
+        return self._replace(values={k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.values.items(), np.split(flat, cuts), strict=True)})
 
-
-def begun(classes: int) -> Model:
-    random = np.random.default_rng(5)
-    shapes = {"embed": (classes + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, classes), "age": (WINDOW,), "bias": (classes,)}
-    return Model({k: random.standard_normal(s) * (0.2 if len(s) > 1 else 0) for k, s in shapes.items()}, tuple({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2)), 0)
+    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Natural logarithms for the symbols in targets, one for each scored place; 0 where a target is -1."""
+        p, got = self.values, np.zeros(targets.shape, np.float32)
+        query, key, value = (p["embed"] @ p[k] for k in ("query", "key", "value"))
+        query *= np.float32(WIDTH**-0.5)
+        age = np.exp(p["age"])[np.maximum(_AGE, 0)] * _PAST.astype(np.float32)
+        state = np.empty((*targets.shape, WIDTH), np.float32)
+        for i in range(0, len(inputs), 256):
+            x = inputs[i : i + 256]
+            last = x[:, -STRIDE:]
+            a = _exp(query.take(last, axis=0) @ key.take(x, axis=0).transpose(0, 2, 1))
+            a *= age
+            a *= (x != len(p["symbol"])).astype(np.float32)[:, None, :]
+            total = a @ np.ones(WINDOW, np.float32)
+            h = a @ value.take(x, axis=0)
+            h /= np.maximum(total, np.float32(1e-30))[:, :, None]
+            h += p["embed"].take(last, axis=0)
+            state[i : i + 256] = h
+        places = np.flatnonzero(targets.ravel() >= 0)
+        for i in range(0, len(places), BLOCK):
+            scored = places[i : i + BLOCK]
+            h, y = state.reshape(-1, WIDTH)[scored], targets.ravel()[scored]
+            for rows, kind, part, hit in _choices(self, y):
+                z = h[rows] @ p[kind][part].T
+                z += p[kind + "_bias"][part]
+                own = z.ravel().take(np.arange(0, z.size, z.shape[1]) + hit)
+                got.ravel()[scored[rows]] += own - np.log(_exp(z) @ np.ones(z.shape[1], np.float32))
+        return got
+
+
+def _choices(model: Model, y: np.ndarray) -> Iterator[tuple[np.ndarray | slice, str, slice, np.ndarray]]:
+    """The choices that lead to the symbols y: rows that make one, its parameters, the part of them to choose from, and what is chosen."""
+    cuts = model.cuts
+    group = np.repeat(np.arange(len(cuts) - 1, dtype=np.int16), np.diff(cuts))[y]
+    yield slice(None), "group", slice(None), group
+    order = np.argsort(group, kind="stable")
+    ends = np.append(0, np.cumsum(np.bincount(group, minlength=len(cuts) - 1)))
+    for g in np.flatnonzero((np.diff(cuts) > 1) & (np.diff(ends) > 0)).tolist():
+        rows = order[ends[g] : ends[g + 1]]
+        yield rows, "symbol", slice(int(cuts[g]), int(cuts[g + 1])), y[rows] - cuts[g]
+
+
+def begun(counts: np.ndarray) -> Model:
+    """An untrained model for symbols that occur so often; their order makes the groups."""
+    random, n = np.random.default_rng(5), len(counts)
+    share = (counts + 1) / (counts + 1).sum()
+    group = ((np.cumsum(share) - share / 2) * GROUPS).astype(np.int64)
+    cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), n)
+    shapes = {"embed": (n + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "group": (len(cuts) - 1, WIDTH), "symbol": (n, WIDTH)}
+    values = {k: random.standard_normal(s) * 0.2 for k, s in shapes.items()}
+    values |= {"age": np.zeros(WINDOW), "group_bias": np.log(np.add.reduceat(share, cuts[:-1])), "symbol_bias": np.log(share)}
+    values = {k: v.astype(np.float32) for k, v in values.items()}
+    return Model(values, tuple({k: np.zeros_like(v) for k, v in values.items()} for _ in range(2)), 0, cuts)
 
 
 def trained(model: Model, inputs: np.ndarray, targets: np.ndarray, steps: int, batch: int = 128, rate: float = 0.01, slowing: bool = True) -> Model:
-    """The model after more steps. inputs: windows of classes, with ``classes`` for padding; targets: classes, -1 for none; slowing: the second half of the steps gets ever smaller."""
-    random, classes = np.random.default_rng(5 + model.steps), len(model.values["bias"])
+    """The model after more steps. inputs: windows of symbols, with their number for padding; targets: symbols, -1 for none; slowing: the second half of the steps gets ever smaller."""
+    random, pad = np.random.default_rng(5 + model.steps), len(model.values["symbol"])
     p, m, v = ({k: x.copy() for k, x in part.items()} for part in (model.values, *model.means))
-    scale, age = WIDTH**-0.5, np.maximum(_AGE, 0)
+    scale, age = np.float32(WIDTH**-0.5), np.maximum(_AGE, 0)
+    flat = lambda t: t.reshape(-1, t.shape[-1])
     for step in range(1, steps + 1 if len(inputs) else 1):
         rows = random.integers(0, len(inputs), batch)
-        x, y = inputs[rows], targets[rows]
+        x, y = inputs[rows], targets[rows].ravel()
         e = p["embed"][x]
         last = e[:, -STRIDE:]
         q, k, val = last @ p["query"], e @ p["key"], e @ p["value"]
-        s = np.where(_PAST & (x != classes)[:, None, :], q @ k.transpose(0, 2, 1) * scale + p["age"][age], -1e9)
+        s = np.where(_PAST & (x != pad)[:, None, :], q @ k.transpose(0, 2, 1) * scale + p["age"][age], _HIDDEN)
         a = np.exp(s - s.max(axis=2, keepdims=True))
         a /= a.sum(axis=2, keepdims=True)
-        h = last + a @ val
-        z = h @ p["out"] + p["bias"]
-        d = np.exp(z - z.max(axis=2, keepdims=True))
-        d /= d.sum(axis=2, keepdims=True)
-        np.put_along_axis(d, np.maximum(y, 0)[:, :, None], np.take_along_axis(d, np.maximum(y, 0)[:, :, None], 2) - 1, 2)
-        d *= (y >= 0)[:, :, None] / max(1, (y >= 0).sum())
-        dh = d @ p["out"].T
+        scored = np.flatnonzero(y >= 0)
+        h, grad = flat(last + a @ val)[scored], {k: np.zeros_like(g) for k, g in p.items()}
+        dh = np.zeros((y.size, WIDTH), np.float32)
+        for rows, kind, part, hit in _choices(model, y[scored]):
+            z = h[rows] @ p[kind][part].T + p[kind + "_bias"][part]
+            d = np.exp(z - z.max(axis=1, keepdims=True))
+            d /= d.sum(axis=1, keepdims=True) * np.float32(len(scored))
+            d[np.arange(len(d)), hit] -= np.float32(1 / len(scored))
+            grad[kind][part] += d.T @ h[rows]
+            grad[kind + "_bias"][part] += d.sum(axis=0)
+            dh[scored[rows]] += d @ p[kind][part]
+        dh = dh.reshape(last.shape)
         da = dh @ val.transpose(0, 2, 1)
         ds = a * (da - (a * da).sum(axis=2, keepdims=True))
         dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q * scale, a.transpose(0, 2, 1) @ dh
         de = dk @ p["key"].T + dv @ p["value"].T
         de[:, -STRIDE:] += dh + dq @ p["query"].T
-        flat = lambda t: t.reshape(-1, t.shape[-1])
-        grad = {"embed": np.zeros(p["embed"].shape), "query": flat(last).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv), "out": flat(h).T @ flat(d), "age": np.bincount(age.ravel(), (ds.sum(axis=0) * _PAST).ravel(), WINDOW), "bias": d.sum(axis=(0, 1))}
-        np.add.at(grad["embed"], x, de)
+        grad |= {"query": flat(last).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv), "age": np.bincount(age.ravel(), (ds.sum(axis=0) * _PAST).ravel(), WINDOW)}
+        order = np.argsort(x, axis=None, kind="stable")
+        new = np.flatnonzero(np.diff(x.ravel()[order], prepend=-1))
+        grad["embed"][x.ravel()[order[new]]] = np.add.reduceat(flat(de)[order], new)
         done, pace = model.steps + step, min(1.0, 2 - 2 * step / steps) if slowing else 1.0
         for name, g in grad.items():
-            m[name] = 0.9 * m[name] + 0.1 * g
-            v[name] = 0.99 * v[name] + 0.01 * g**2
-            p[name] -= rate * pace * (m[name] / (1 - 0.9**done)) / (np.sqrt(v[name] / (1 - 0.99**done)) + 1e-8)
-    return Model(p, (m, v), model.steps + (steps if len(inputs) else 0))
+            m[name] += np.float32(0.1) * (g - m[name])
+            v[name] += np.float32(0.01) * (g * g - v[name])
+            p[name] -= (np.float32(rate * pace / (1 - 0.9**done)) * m[name] / (np.sqrt(v[name] * np.float32(1 / (1 - 0.99**done))) + np.float32(1e-8))).astype(np.float32)
+    return model._replace(values=p, means=(m, v), steps=model.steps + (steps if len(inputs) else 0))

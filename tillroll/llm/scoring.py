@@ -1,19 +1,21 @@
 """Log-probabilities of documents under two models learned from other documents.
 
 The base model knows the counts of whole words, over all training documents. Words that make up more
-than ``FREQUENT`` of the tokens are counted apart and sent to every task; there are few of them by definition.
+than half of ``FREQUENT`` of the tokens are counted apart and sent to every task; there are at most 2,000 of them.
 All others meet their counts in buckets of words, and each bucket returns sums by document.
 
-The second model reads subwords. It predicts the next subword's class with causal self-attention, and
-the subword within its class by its share of the class in the training documents. The attention is
-trained on at most ``TRAIN_DOCS`` documents. Long texts are read in overlapping windows that score
-every subword once.
+The second model reads subwords and predicts the next one with causal self-attention. It begins with
+``FIRST_DOCS`` documents; then every task trains it further on its own part of all training documents,
+and the results are averaged. The ``SYMBOLS - RARE`` most frequent subwords are predicted each by
+itself; the others as one of ``RARE`` groups, and by their share of the group in all training documents.
+Long texts are read in overlapping windows that score every subword once.
 
 Words are known by 64-bit hashes. A-Z count as a-z. A null text counts as empty: one end token.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +30,9 @@ from tillroll.llm.jaccard import whole_groups
 from tillroll.llm.sampling import bounded, fold
 from tillroll.llm.store import saved
 
-FREQUENT, TRAIN_DOCS, STEP_WINDOWS = 0.001, 400, 2048
-CLASSES, SINGLE = 64, 47  # classes in all; subwords with one of their own. The last is the end.
-BLOCK_WORDS, BLOCK_DOCS = 4_000_000, 60_000
+FREQUENT, FIRST_DOCS, STEP_WINDOWS = 0.001, 400, 2048
+SYMBOLS, RARE = 2048, 16  # what the attention model tells apart, the end included; groups of rare subwords among them
+BLOCK_WORDS, BLOCK_DOCS, BUCKET_WORDS = 4_000_000, 60_000, 8_000_000
 
 
 def _subwords(tokenizer: str, folder: str | None) -> tuple[tx.Subwords, int]:
@@ -45,27 +47,29 @@ def _ended(ids: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np
     return np.insert(ids, first[1:], end), first + np.arange(len(first))
 
 
-WORD, SUBWORD, PARAMETER, STEPS = range(4)
+WORD, SUBWORD, PARAMETER, STEPS, TOKENS = range(5)
 
 
 def survey(docs: DataFrame, model: at.Model, own: np.ndarray, tokenizer: str, folder: str | None) -> DataFrame:
-    """What the training documents hold, in one pass: WORD, hashes of words that are frequent in some chunk; SUBWORD, counts of ids; PARAMETER, the model's parameters after training on a task's documents, times its STEPS. own: the class of every subword."""
+    """What the training documents hold, in one pass: WORD, hashes of words that are frequent in some chunk, with their counts there; TOKENS, how many words there are; SUBWORD, counts of ids; PARAMETER, the model's parameters after training on a task's documents, times its STEPS. own: the symbol of every subword."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, size = _subwords(tokenizer, folder)
-        total, words, mine = np.zeros(size + 1, np.int64), np.zeros(0, np.uint64), model
+        total, words, tokens, mine = np.zeros(size + 1, np.int64), Counter(), 0, model
         for chunk in tx.chunks(batches):
             w = tx.words(chunk["text"], lower=True)
             ids, n = subwords.of(w)
             ids, first = _ended(ids, np.concatenate([[0], np.cumsum(n)])[w.first], size)
             total += np.bincount(ids, minlength=size + 1)
             key, n = np.unique(w.hash, return_counts=True)
-            words = np.union1d(words, key[n > max(2, FREQUENT * len(w.hash))])
-            inputs, target = at.windows(own[ids], first, CLASSES - 1, CLASSES)
+            often = n > max(2, FREQUENT * len(w.hash))
+            words.update(dict(zip(key[often].view(np.int64).tolist(), n[often].tolist(), strict=True)))
+            tokens += len(w.hash)
+            inputs, target = at.windows(own[ids], first, SYMBOLS - 1, SYMBOLS)
             mine = at.trained(mine, inputs, np.where(target >= 0, own[ids][target], -1), -(-len(inputs) // STEP_WINDOWS), rate=0.003, slowing=False)
         ids, steps = np.flatnonzero(total), mine.steps - model.steps
         flat = mine.flat() * steps
-        parts = [(WORD, words.view(np.int64), np.ones(len(words))), (SUBWORD, ids, total[ids]), (PARAMETER, np.arange(len(flat)), flat), (STEPS, np.zeros(1, np.int64), np.array([steps]))]
+        parts = [(WORD, np.array([*words], np.int64), np.array([*words.values()])), (SUBWORD, ids, total[ids]), (PARAMETER, np.arange(len(flat)), flat), (STEPS, np.zeros(1, np.int64), np.array([steps])), (TOKENS, np.zeros(1, np.int64), np.array([tokens]))]
         for kind, key, n in parts:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key), pa.array(n.astype(np.float64))], names=["kind", "id", "n"])
 
@@ -159,14 +163,14 @@ def by_document(ids: DataFrame, sums: DataFrame) -> DataFrame:
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, "doc_id long, rest double, rest_known long")
 
 
-def classes(counts: np.ndarray) -> np.ndarray:
-    """The class of every subword; the last one is the end. Frequent subwords are classes of their own, the others are dealt by frequency."""
-    order = np.argsort(-counts[:-1], kind="stable")
-    own, groups = np.zeros(len(counts), np.int64), CLASSES - 1 - SINGLE
-    own[order[:SINGLE]] = np.arange(min(SINGLE, len(order)))
-    mass = np.cumsum(counts[order[SINGLE:]] + 1)
-    own[order[SINGLE:]] = SINGLE + np.minimum(groups - 1, mass * groups // (mass[-1] + 1))
-    own[-1] = CLASSES - 1
+def symbols(counts: np.ndarray) -> np.ndarray:
+    """The symbol of every subword; the last one is the end. Frequent subwords are symbols of their own, the others are dealt by frequency."""
+    order, single = np.argsort(-counts[:-1], kind="stable"), SYMBOLS - 1 - RARE
+    own = np.zeros(len(counts), np.int64)
+    own[order[:single]] = np.arange(min(single, len(order)))
+    mass = np.cumsum(counts[order[single:]] + 1)
+    own[order[single:]] = single + np.minimum(RARE - 1, mass * RARE // (mass[-1] + 1))
+    own[-1] = SYMBOLS - 1
     return own
 
 
@@ -175,25 +179,27 @@ def scored(docs: DataFrame, folds: int = 7, held_out: int = 2, tokenizer: str =
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (fold(F.col("doc_id"), folds) != held_out).alias("train"))
     subwords, size = _subwords(tokenizer, folder)
-    sample = tx.words(bounded(docs.where("train"), TRAIN_DOCS, "doc_id").select("text").toArrow()["text"].combine_chunks(), lower=True)
+    sample = tx.words(bounded(docs.where("train"), FIRST_DOCS, "doc_id").select("text").toArrow()["text"].combine_chunks(), lower=True)
     ids, n = subwords.of(sample)
     ids, first = _ended(ids, np.concatenate([[0], np.cumsum(n)])[sample.first], size)
-    own = classes(np.bincount(ids, minlength=size + 1))
-    inputs, target = at.windows(own[ids], first, CLASSES - 1, CLASSES)
-    model = at.trained(at.begun(CLASSES), inputs, np.where(target >= 0, own[ids][target], -1), 400)
+    counts = np.bincount(ids, minlength=size + 1)
+    own = symbols(counts)
+    inputs, target = at.windows(own[ids], first, SYMBOLS - 1, SYMBOLS)
+    model = at.trained(at.begun(np.bincount(own, counts, SYMBOLS)), inputs, np.where(target >= 0, own[ids][target], -1), 400)
 
     seen = saved(survey(docs.where("train"), model, own, tokenizer, folder))
-    frequent = np.sort(np.array([r[0] for r in seen.where(F.col("kind") == WORD).select("id").collect()], np.int64).view(np.uint64))  # at most 1 / FREQUENT from a chunk
     table = seen.where(F.col("kind") > WORD).orderBy("id").toPandas()  # at most the vocabulary and a row per parameter
-    counted, steps = table[table["kind"] == SUBWORD], table.loc[table["kind"] == STEPS, "n"].sum()
+    counted, steps, words = table[table["kind"] == SUBWORD], *(table.loc[table["kind"] == k, "n"].sum() for k in (STEPS, TOKENS))
+    often = seen.where((F.col("kind") == WORD) & (F.col("n") > FREQUENT / 2 * float(words))).select("id").collect()  # at most 2 / FREQUENT
+    frequent = np.sort(np.array([r[0] for r in often], np.int64).view(np.uint64))
     counts = np.zeros(size + 1, np.int64)
     counts[counted["id"]] = counted["n"]
-    share = np.log10((counts + 1) / np.bincount(own, counts + 1, CLASSES)[own])
+    share = np.log10((counts + 1) / np.bincount(own, counts + 1, SYMBOLS)[own])
     if steps:
         model = model.with_values((table.loc[table["kind"] == PARAMETER, "n"] / steps).to_numpy())
-    model = model.tables()
+    model = model._replace(means=({}, {}))
 
-    posts = saved(postings(docs, frequent, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    posts = saved(postings(docs, frequent, max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), int(words) // BUCKET_WORDS)))
     often = sum((np.frombuffer(r[0], np.int64) for r in posts.where("bucket = -2").select("a").toLocalIterator()), np.zeros(len(frequent), np.int64))
     sums = saved(met(posts.where("bucket >= 0")))
     distinct, tokens = np.sum([np.frombuffer(r[0]) for r in sums.where("block = -1").select("sums").toLocalIterator()] or [np.zeros(2)], axis=0)
@@ -212,11 +218,9 @@ def scored(docs: DataFrame, folds: int = 7, held_out: int = 2, tokenizer: str =
             ids, n = subwords.of(w)
             ids, first = _ended(ids, np.concatenate([[0], np.cumsum(n)])[w.first], size)
             kind, score = own[ids], share[ids]
-            inputs, target = at.windows(kind, first, CLASSES - 1, CLASSES)
-            for i in range(0, len(inputs), 512):
-                t = target[i : i + 512]
-                p = model.log_probabilities(inputs[i : i + 512], kind[np.maximum(t, 0)])
-                score[t[t >= 0]] += p[t >= 0] / np.log(10)
+            inputs, target = at.windows(kind, first, SYMBOLS - 1, SYMBOLS)
+            p = model.log_probabilities(inputs, np.where(target >= 0, kind[target], -1))
+            score[target[target >= 0]] += p[target >= 0] / np.log(10)
             text = np.repeat(np.arange(len(chunk)), np.diff(first))
             own_rows = [np.diff(w.first) + 1, np.bincount(w.doc, c > 0, len(chunk)).astype(np.int64) + (ends > 0), np.bincount(w.doc, np.log10(c + 1), len(chunk)) + np.log10(ends + 1), np.bincount(text, score, len(chunk))]
             yield pa.RecordBatch.from_arrays([chunk["doc_id"], chunk["train"], *map(pa.array, own_rows)], names=["doc_id", "train", "n_tokens", "known", "sum", "score"])
