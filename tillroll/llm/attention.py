@@ -26,7 +26,7 @@ def _exp(z: np.ndarray) -> np.ndarray:
     """Exponentials to three digits, at a fraction of the time of exact ones; overwrites z."""
     z *= np.float32(_FINE)
     z += np.float32(_LIMIT * _FINE)
-    return _EXP.take(np.clip(z, 0, len(_EXP) - 1, out=z).astype(np.intp))
+    return _EXP.take(z.astype(np.intp), mode="clip")
 
 
 def windows(symbols: np.ndarray, first: np.ndarray, end: int, pad: int) -> tuple[np.ndarray, np.ndarray]:
