@@ -108,6 +108,19 @@ def test_streams_equal_batch_and_survive_restart(spark, data_root, scratch_dir):
         spark.conf.unset("tillroll.warehouse.dir")
 
 
+def test_small_files_share_a_micro_batch(spark, data_root, scratch_dir):
+    spark.conf.set("tillroll.warehouse.dir", scratch_dir)
+    try:
+        source = f"{scratch_dir}/source"
+        raw = spark.read.parquet(f"{data_root}/sf0.001/raw_invoices.parquet")
+        raw.repartition(6).write.parquet(f"{source}/raw_invoices.parquet")
+        got = rows(stream_revenue.stream_revenue_by_month(spark, source))
+        assert got == rows(RetailStar(raw, spark.read.parquet(f"{data_root}/sf0.001/country.parquet")).report_year)
+        assert open_store(spark, source).read(stream_revenue.INVOICE_TOTALS).select("batch").distinct().count() == 1
+    finally:
+        spark.conf.unset("tillroll.warehouse.dir")
+
+
 def test_merge_after_a_rebuild_and_after_a_stop(spark, data_root, scratch_dir):
     source = f"{data_root}/odd"
     raw, country = (spark.read.parquet(f"{source}/{t}.parquet") for t in ("raw_invoices", "country"))

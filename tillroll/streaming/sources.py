@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, source_dir: str, name: str, batch_bytes: int = 256 << 20) -> DataFrame:
     """Read table ``<source_dir>/<name>.parquet`` as a stream of new files.
 
     The table may be one file or a folder of files; new files are picked up in arrival order,
-    ``max_files_per_trigger`` per micro-batch.
+    up to ``batch_bytes`` per micro-batch, so that many small files don't make as many batches.
     """
     path = table_path(source_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.getFileStatus(jvm_path).isDirectory():
