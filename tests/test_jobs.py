@@ -117,6 +117,11 @@ def test_small_files_share_a_micro_batch(spark, data_root, scratch_dir):
         got = rows(stream_revenue.stream_revenue_by_month(spark, source))
         assert got == rows(RetailStar(raw, spark.read.parquet(f"{data_root}/sf0.001/country.parquet")).report_year)
         assert open_store(spark, source).read(stream_revenue.INVOICE_TOTALS).select("batch").distinct().count() == 1
+
+        uploads = [(f"{i}.csv", dt.datetime(2024, 1, 1), ONE.encode()) for i in range(4)]
+        spark.createDataFrame(uploads, STAGED_FILES_SCHEMA).repartition(4, "file_name").write.parquet(f"{source}/staged_files.parquet")
+        assert stream_ingest.stream_ingest_invoice_files(spark, source).count() == 8
+        assert open_store(spark, source).earlier_batches(stream_ingest.UPLOADS, f"{1:012d}").count() == 4  # all in the first batch
     finally:
         spark.conf.unset("tillroll.warehouse.dir")
 
