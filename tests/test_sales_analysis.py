@@ -88,3 +88,15 @@ def test_articles_match_all_pairs(spark, data_root, scratch_dir):
     for k, lines in enumerate((spark.createDataFrame(made_up, LINES), given)):
         got = {tuple(r)[:4] for r in articles.best_sellers_by_article(lines, TableStore(spark, f"{scratch_dir}/{k}")).collect()}
         assert got == articles_of(lines.where("invoice_datetime is not null and description is not null").collect())
+
+
+def made_up_lines(spark):
+    """Sixty sale lines made up for the test, each with its own long description; some without an invoice number."""
+    texts = [f"{chr(65 + i % 26) * 9} {chr(65 + i // 26) * 9}" for i in range(60)]
+    return spark.createDataFrame([line(str(i // 3) if i % 7 else None, f"P{i}", text, i + 1) for i, text in enumerate(texts)], LINES)
+
+
+def test_texts_are_compared_by_several_tasks(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    assert articles.best_sellers_by_article(made_up_lines(spark), store).agg(F.sum("units")).first()[0] == 60 * 61 // 2
+    assert len(store.read("shorter_texts").inputFiles()) > 1

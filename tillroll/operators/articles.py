@@ -30,16 +30,20 @@ def _same(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("h"), F.hash(text).alias("g"))
 
 
-def alike_codes(sales: DataFrame) -> DataFrame:
-    """Links a and b between stock codes with alike descriptions; enough of them to connect all that are alike."""
+def alike_codes(sales: DataFrame, store: TableStore) -> DataFrame:
+    """Links a and b between stock codes with alike descriptions; enough of them to connect all that are alike.
+
+    Few texts give many keys, so the texts are dealt to all tasks first, and the keys are stored to be made only once.
+    """
     texts = sales.select("stock_code", plain_text(F.col("description")).alias("text")).where("text != ''").distinct()
     first = texts.groupBy("text").agg(F.min("stock_code").alias("code"))
     equal = texts.join(first, "text").select(F.col("stock_code").alias("a"), F.col("code").alias("b"))
 
-    long = first.where(F.length("text") >= LEAST_LENGTH).withColumn("digits", F.regexp_replace("text", "[^0-9]", ""))
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    long = first.where(F.length("text") >= LEAST_LENGTH).repartition(tasks, "code", "text").withColumn("digits", F.regexp_replace("text", "[^0-9]", ""))
     text, n = F.col("text"), F.length("text")
     without = F.transform(F.sequence(F.lit(1), n), lambda i: _same(F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, n))))
-    shorter = long.select("code", "digits", F.posexplode(without).alias("place", "rest"))
+    shorter = store.replace(long.select("code", "digits", F.posexplode(without).alias("place", "rest")), "shorter_texts")
     replaced = shorter.groupBy("rest", "place", "digits").agg(F.min("code").alias("b"), F.collect_set("code").alias("codes"))  # texts that differ in one place
     replaced = replaced.where(F.size("codes") > 1).select(F.explode("codes").alias("a"), "b")
     inserted = shorter.join(long.select(_same(text).alias("rest"), "digits", F.col("code").alias("b")), ["rest", "digits"]).select(F.col("code").alias("a"), "b")
@@ -48,9 +52,10 @@ def alike_codes(sales: DataFrame) -> DataFrame:
 
 def best_sellers_by_article(lines: DataFrame, store: TableStore) -> DataFrame:
     """Units and revenue of every article, most units first. An article's code is the smallest of its stock codes."""
-    sales = fact_candidates(lines)
-    per_code = sales.groupBy("stock_code").agg(F.sum("quantity").alias("units"), money_total("line_total").alias("revenue"))
-    groups = smallest_reachable(alike_codes(sales), store, "alike_codes")
+    per_text = fact_candidates(lines).groupBy("stock_code", "description").agg(F.sum("quantity").alias("units"), money_total("line_total").alias("revenue"))
+    sales = store.replace(per_text, "sales_by_text")  # the lines are read, and their dates parsed, only once
+    per_code = sales.groupBy("stock_code").agg(F.sum("units").alias("units"), F.sum("revenue").cast(MONEY).alias("revenue"))
+    groups = smallest_reachable(alike_codes(sales, store), store, "alike_codes")
     named = per_code.join(groups, F.col("stock_code") == F.col("member"), "left").withColumn("article_code", F.coalesce("smallest", "stock_code"))
     articles = named.groupBy("article_code").agg(F.count("*").alias("stock_codes"), F.sum("units").alias("units"), F.sum("revenue").cast(MONEY).cast("double").alias("revenue"))
     ranked = with_smaller(store.replace(articles.withColumn("_rank_by", -F.col("units")), "articles"), "_rank_by", "_better")
