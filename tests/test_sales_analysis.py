@@ -7,7 +7,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import articles, baskets, periods, suspects
+from tillroll.operators import articles, baskets, cube, periods, suspects
 from tillroll.plans.star import RetailStar
 from tillroll.sources.store import TableStore
 
@@ -100,3 +100,12 @@ def test_texts_are_compared_by_several_tasks(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     assert articles.best_sellers_by_article(made_up_lines(spark), store).agg(F.sum("units")).first()[0] == 60 * 61 // 2
     assert len(store.read("shorter_texts").inputFiles()) > 1
+
+
+def test_cube_takes_more_tasks_for_more_lines(spark):
+    country = spark.createDataFrame([("FRANCE", "FR")], "country_name string, iso string")
+    made = cube.sales_cube(made_up_lines(spark), country, 20 * cube.TASK_LINES)
+    total = made.where("country is null and year is null and stock_code is null").first()
+    assert (total.lines, total.num_invoices, total.units) == (60, 20, 60 * 61 // 2)
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_meet") == 1 and ", 20), REPARTITION_BY_NUM" in plan

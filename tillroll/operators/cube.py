@@ -14,10 +14,15 @@ from tillroll.operators.star import UNKNOWN_COUNTRY, fact_candidates, per_member
 DIMENSIONS = [["country"], ["year", "month"], ["stock_code"]]
 
 
-def sales_cube(lines: DataFrame, staged_country: DataFrame) -> DataFrame:
+#: Lines that one task takes apart into all subsets; its memory follows from them.
+TASK_LINES = 100_000
+
+
+def sales_cube(lines: DataFrame, staged_country: DataFrame, about_lines: int = 0) -> DataFrame:
     """Lines, distinct invoices, units and revenue for every combination of values of each subset of the dimensions; null means all.
 
-    Lines are summed per invoice first, in every subset, so the grand total is counted by many tasks.
+    Each invoice's lines meet in one task, which sums them per invoice in every subset; only sums are shuffled again.
+    ``about_lines``, how many lines there may be, sets the number of tasks.
     """
     sales = per_member(fact_candidates(lines), staged_country)
     known = F.col("customer_id").isNotNull() & F.col("country").isNotNull()
@@ -32,9 +37,14 @@ def sales_cube(lines: DataFrame, staged_country: DataFrame) -> DataFrame:
     )
     keys = [c for d in DIMENSIONS for c in d]
     subsets = [[c for d in own for c in d] for n in range(len(DIMENSIONS) + 1) for own in combinations(DIMENSIONS, n)]
+    # Lines without an invoice number count for no invoice, so they need not meet.
+    meet = F.when(F.col("invoice_no").isNotNull(), F.xxhash64("invoice_no")).otherwise(F.xxhash64("stock_code", "quantity", "line_total"))
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), about_lines // TASK_LINES)
     sums = [F.count("*").alias("lines"), F.sum("quantity").alias("units"), money_total("line_total").alias("revenue")]
-    finest = rows.groupBy(*keys, "invoice_no").agg(*sums)
+    finest = rows.withColumn("_meet", meet).repartition(tasks, "_meet").groupBy("_meet", "invoice_no", *keys).agg(*sums)
     sums = [F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("revenue").cast(MONEY).alias("revenue")]
-    per_invoice = finest.groupingSets([[F.col(c) for c in (*s, "invoice_no")] for s in subsets], *map(F.col, (*keys, "invoice_no"))).agg(*sums)
+    values = [F.struct(F.lit(i).alias("subset"), *[(F.col(c) if c in s else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in keys]) for i, s in enumerate(subsets)]
+    keys = ["subset", *keys]
+    per_invoice = finest.select("_meet", "invoice_no", "lines", "units", "revenue", F.inline(F.array(*values))).groupBy("_meet", "invoice_no", *keys).agg(*sums)
     cube = per_invoice.groupBy(*keys).agg(F.count("invoice_no").alias("num_invoices"), *sums)
-    return cube.select(*keys, "lines", "num_invoices", "units", F.col("revenue").cast("double").alias("revenue"))
+    return cube.select(*keys[1:], "lines", "num_invoices", "units", F.col("revenue").cast("double").alias("revenue"))

@@ -214,7 +214,7 @@ def active_customers_by_period(spark: SparkSession, source_dir: str) -> DataFram
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by country, month and product with every subtotal, written as a table."""
     s = RetailStar.from_folder(spark, source_dir)
-    return open_store(spark, source_dir).replace(cube.sales_cube(s.lines, s.staged_country), "sales_cube")
+    return open_store(spark, source_dir).replace(cube.sales_cube(s.lines, s.staged_country, s.raw_invoices.count()), "sales_cube")
 
 
 def best_sellers_by_article(spark: SparkSession, source_dir: str) -> DataFrame:
