@@ -39,6 +39,16 @@ def test_training_learns_what_follows_what():
     assert model.log_probabilities(inputs, own).sum() / 1200 > -0.1
 
 
+def test_every_window_is_learned_from():
+    """A made-up text in which every window has a symbol of its own."""
+    symbols, n = np.repeat(np.arange(300), at.STRIDE), 300
+    inputs, target = at.windows(symbols, np.array([0, len(symbols)]), n, n + 1)
+    start = at.begun(np.bincount(symbols, minlength=n + 1))
+    after = at.trained(start, inputs, np.where(target >= 0, symbols[target], -1), slowing=False)
+    assert after.steps == 3
+    assert (after.values["embed"][:n] != start.values["embed"][:n]).any(axis=1).all()
+
+
 def test_parameters_survive_flattening():
     model = at.begun(np.arange(5))
     again = model.with_values(model.flat())

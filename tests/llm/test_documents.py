@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import fertility, jaccard, language, mixing, packing, passages, personal, scoring, suffixes, toxicity
+from tillroll.llm import attention, fertility, jaccard, language, mixing, packing, passages, personal, scoring, suffixes, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -100,6 +100,16 @@ def test_word_scores_match_counts(spark):
         assert r.score < 0
 
 
+def test_document_model_learns_from_every_window(spark):
+    _, size = scoring._subwords("piece_bpe_32k.model", None)
+    own = scoring.symbols(np.ones(size + 1, np.int64))
+    start = attention.begun(np.bincount(own, minlength=scoring.SYMBOLS))
+    docs = frame(spark, [(i, "a " * 6000) for i in range(2)]).coalesce(1)
+    n = {r.id: r.n for r in scoring.learned(docs, start, own, "piece_bpe_32k.model", None).collect()}
+    assert n[scoring.STEPS] == -(-2 * -(-6001 // attention.STRIDE) // 128)
+    assert len(n) == len(start.flat()) + 1
+
+
 def test_packing_keeps_every_token_and_fills_sequences(spark):
     from tokenizers import Tokenizer
 
