@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import attention, fertility, jaccard, language, mixing, packing, passages, personal, scoring, suffixes, toxicity
+from tillroll.llm import text as tx
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -126,6 +127,18 @@ def test_packing_keeps_every_token_and_fills_sequences(spark):
     assert got.sequence_id.nunique() <= 1.05 * least + 1
 
 
+def test_words_of_many_tasks_are_encoded_once_and_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    file = tx.tokenizer_file("word_bpe_49k.json", None)
+    model = Tokenizer.from_file(file)
+    mark = next(iter(model.get_added_tokens_decoder().values())).content
+    words = ["one", mark, "two" + mark, "", mark + mark + "x", *(f"w{i}" for i in range(600))]
+    ids, sizes = packing._encoder(file)(words)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [model.encode(w, add_special_tokens=False).ids for w in words]
+    assert packing._subwords(file) is packing._subwords(file)
+
+
 def test_packing_keeps_to_every_capacity(spark):
     pieces = spark.range(200).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), (F.col("id") % 50 + 1).alias("length"))
     for rule in ("norm", "dot"):
