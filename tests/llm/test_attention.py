@@ -27,7 +27,7 @@ def test_probabilities_equal_a_direct_evaluation():
             group = np.searchsorted(model.cuts, hits[k], "right") - 1
             members = slice(model.cuts[group], model.cuts[group + 1])
             direct = log_softmax(p["group"] @ state + p["group_bias"])[group] + log_softmax(p["symbol"][members] @ state + p["symbol_bias"][members])[hits[k] - members.start]
-            assert np.isclose(scores[k], direct, atol=3e-3)
+            assert np.isclose(scores[k], direct, atol=1e-4)
 
 
 def test_training_learns_what_follows_what():
