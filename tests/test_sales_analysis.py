@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,30 @@ def test_suspicious_lines_compare_printed_prices(spark):
     assert sorted((r.unit_price, r.previous_price, r.quantity, r.price_suspect, r.quantity_suspect) for r in got) == [(0.14, 0.3, 1, True, False), (0.22, 0.21, 51, False, True)]
 
 
+def test_previous_price_is_found_across_months(spark):
+    times = [dt.datetime(2020, 12, 31, 23, 59), dt.datetime(2021, 1, 1), dt.datetime(2021, 1, 1, 0, 1), dt.datetime(2021, 4, 30), dt.datetime(2021, 4, 30), dt.datetime(2021, 5, 1), dt.datetime(2022, 5, 1)]
+    rows = [line(str(i), code, at=t, price=float(1 + (7 * i + ord(code or "?")) % 5), quantity=1 + 60 * (i == 3)) for code in ("A", "B", "", None) for i, t in enumerate(times)]
+    rows += [rows[2], rows[3], line("undated", at=None, price=99.0), line("no text", text=None, price=99.0)]
+    sales = [r for r in rows if r[1] is not None and r[2] is not None and r[4] is not None]
+    expected = []
+    for r in sales:
+        same = [x for x in sales if x[1] == r[1]]
+        before = max(((x[4], x[5]) for x in same if x[4] < r[4]), default=(None, None))[1]
+        usual = sorted(x[3] for x in same)[(len(same) - 1) // 2]
+        suspect = before is not None and abs(r[5] - before) > before / 2, r[3] > 50 * usual
+        if any(suspect):
+            expected.append((r[0], r[1], r[4], r[3], r[5], before, usual, *suspect))
+    got = suspects.suspicious_sale_lines(spark.createDataFrame(rows, LINES)).collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter(expected)
+    assert suspects.suspicious_sale_lines(spark.createDataFrame([], LINES)).count() == 0
+
+
+def test_suspicious_lines_are_shuffled_once(spark, capsys):
+    suspects.suspicious_sale_lines(spark.createDataFrame([line()], LINES)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("invoice_no" in columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_periods_are_close_to_exact_counts(spark, data_root, scratch_dir, folder):
     lines = RetailStar.from_folder(spark, f"{data_root}/{folder}").lines

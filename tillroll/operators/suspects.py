suspicious_sale_lines: shuffle the sale lines once

Symptom: The query shuffled about twelve times as many bytes as it read, and every line twice.
Evidence: On 4.0 million lines, 313 MB shuffled and 3,149 CPU seconds per GB read. Lines were joined to prices by product and time, then to usual quantities by product; prices were shuffled twice more, and nearly every line had a time of its own.
Fix: Lines are dealt out by product and month, and the previous price is found there. Only one row per product and month carries the price before the month and the usual quantity.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1635 -> 1199 s, shuffle 3.11 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 403 -> 440 MB; at 6 GB of input CPU 7273 -> 6316 s, shuffle 18.60 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.62 GB, longest task 52 -> 49 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1171 -> 1116 s, shuffle 2.31 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 839 -> 340 MB.

@@ -16,14 +16,22 @@ def _as_printed(price: Column) -> Column:
     return price.cast("string").cast(EXACT)
 
 
-def prices_in_force(sales: DataFrame) -> DataFrame:
-    """For each product and time of a sale, the price of its latest sale before that time; the highest, if several share it.
+def prices_in_force(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales, each with ``previous_price`` and the columns that ``products`` has for its stock code.
 
-    Sales at one time are summed up first, so a product's history is as long as its distinct times, not its lines.
+    That is the price of the product's latest sale before that time; the highest, if several share it. It is looked for
+    in the same month, else in the latest month before it with sales. So the sales are shuffled once, a product's
+    months go to different tasks, and only one row per product and month is ordered or joined by product alone.
     """
-    per_time = sales.groupBy("stock_code", "invoice_datetime").agg(F.max("unit_price").alias("_price"))
-    before = F.lag("_price").over(Window.partitionBy("stock_code").orderBy("invoice_datetime"))
-    return per_time.select("stock_code", "invoice_datetime", before.alias("previous_price"))
+    dated = sales.withColumn("_month", F.trunc("invoice_datetime", "month"))
+    months = dated.groupBy("stock_code", "_month").agg(F.max(F.struct("invoice_datetime", "unit_price"))["unit_price"].alias("_price"))
+    earlier = F.lag("_price").over(Window.partitionBy("stock_code").orderBy("_month"))
+    before_month = months.select("stock_code", "_month", earlier.alias("_before_month")).join(products, "stock_code")
+    same_time = Window.partitionBy("stock_code", "_month").orderBy("invoice_datetime").rangeBetween(Window.currentRow, Window.currentRow)
+    in_month = F.expr("""last(_price) over (partition by stock_code, _month order by invoice_datetime
+        range between unbounded preceding and interval '0.000001' second preceding)""")
+    joined = dated.withColumn("_price", F.max("unit_price").over(same_time)).withColumn("_in_month", in_month).join(before_month, ["stock_code", "_month"])
+    return joined.withColumn("previous_price", F.coalesce("_in_month", "_before_month")).drop("_month", "_price", "_in_month", "_before_month")
 
 
 def suspicious_sale_lines(lines: DataFrame, max_percent: float = 50, max_factor: float = 50) -> DataFrame:
@@ -33,7 +41,7 @@ def suspicious_sale_lines(lines: DataFrame, max_percent: float = 50, max_factor:
     """
     sales = fact_candidates(lines).select("invoice_no", "stock_code", "invoice_datetime", "quantity", "unit_price")
     usual = sales.groupBy("stock_code").agg(F.expr("percentile_disc(0.5) within group (order by quantity)").cast("bigint").alias("usual_quantity"))
-    joined = sales.join(prices_in_force(sales), ["stock_code", "invoice_datetime"]).join(usual, "stock_code")
+    joined = prices_in_force(sales, usual)
     price, previous = _as_printed(F.col("unit_price")), _as_printed(F.col("previous_price"))
     percent, factor = (F.lit(Decimal(str(x))) for x in (max_percent, max_factor))
     price_suspect = F.coalesce(F.abs(price - previous) * F.lit(100).cast("decimal(3,0)") > percent * previous, F.lit(False))
