@@ -34,16 +34,21 @@ def in_order(report: DataFrame, name: str) -> DataFrame:
     return report.orderBy(*[F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in REPORT_ORDER[name]])
 
 
-def report_customer_invoices(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_totals(fact: DataFrame) -> DataFrame:
+    """Fact lines, those with an invoice number, and revenue per customer key."""
+    return fact.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("fact_lines"), F.count("invoice_no").alias("lines"), money_total("total").alias("revenue")
+    )
+
+
+def report_customer_invoices(fact: DataFrame, customers: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Sale lines and revenue per customer country spelling and ISO code.
 
     ``total_invoices`` counts fact lines with an invoice number (not distinct invoices).
     Guests and known customers without a country fall under 'UNKNOWN'. Largest revenue
-    first, then country and ISO code.
+    first, then country and ISO code. ``totals`` are the fact's ``customer_totals``, if they are at hand.
     """
-    per_key = fact.groupBy("customer_key").agg(
-        F.count("invoice_no").alias("lines"), money_total("total").alias("revenue")
-    )
+    per_key = customer_totals(fact) if totals is None else totals
     joined = per_key.join(customers.select("customer_key", "country", "iso"), "customer_key", "inner")
     report = joined.groupBy("country", "iso").agg(
         F.sum("lines").cast("bigint").alias("total_invoices"),

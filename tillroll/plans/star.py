@@ -64,9 +64,13 @@ class RetailStar:
     def fact(self) -> DataFrame:
         return star.fct_invoices(self.lines, self.staged_country)
 
+    @cached_property
+    def customer_totals(self) -> DataFrame:
+        return reports.customer_totals(self.fact)
+
     @cached_property
     def report_customer(self) -> DataFrame:
-        return reports.report_customer_invoices(self.fact, self.dim_customer)
+        return reports.report_customer_invoices(self.fact, self.dim_customer, self.customer_totals)
 
     @cached_property
     def report_product(self) -> DataFrame:
