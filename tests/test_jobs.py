@@ -156,6 +156,23 @@ def test_uploads_listed_again_count_once(spark, scratch_dir):
     assert store.read(stream_ingest.QUARANTINE).count() == 1
 
 
+def test_a_batch_opens_no_more_files_the_longer_the_stream_runs(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(stream_ingest, "BATCHES_PER_SUMMARY", 2)
+    t = dt.datetime(2024, 1, 1)
+    store = TableStore(spark, scratch_dir)
+    opened = {}
+    for i in (0, 1, 2, 2, 3, 4, 5, 5, 6, 7):  # some batches are repeated, as after a stop
+        again = [("0.csv", t, ONE.encode()), ("bad0.csv", t, BROKEN.encode()), ("1.csv", t, TWO.encode()), (None, t, BROKEN.encode())]
+        new = [(f"{i}.csv", t, (ONE if i == 0 else TWO).encode()), (f"bad{i}.csv", t, BROKEN.encode())]
+        stream_ingest.ingest_batch(store, spark.createDataFrame(new + again, STAGED_FILES_SCHEMA), i)
+        opened[i + 1] = len(stream_ingest.recorded_before(store, i + 1).inputFiles())
+    assert max(opened) == 8 and max(opened.values()) < 8  # every batch writes two files at least
+    got = sorted((r.file_name, r.record_number) for r in stream_ingest.current_records(store).collect())
+    assert got == sorted([("0.csv", 1), ("0.csv", 2), *((f"{i}.csv", 1) for i in range(1, 8))])
+    bad = sorted(str(r.file_name) for r in store.read(stream_ingest.QUARANTINE).collect())
+    assert bad == sorted([*(f"bad{i}.csv" for i in range(8)), *["None"] * 8])  # uploads without a name can't be told apart
+
+
 def test_reports_follow_their_tables_after_the_whole_job(spark, data_root, scratch_dir):
     spark.conf.set("tillroll.warehouse.dir", scratch_dir)
     try:

@@ -150,10 +150,15 @@ class TableStore:
         base = f"{version}{APPENDS_SUFFIX}" if version is not None else self.location(name)
         return self._exists(f"{base}/{BATCH_PREFIX}{batch_id}/{SUCCESS}")
 
-    def earlier_batches(self, name: str, batch_id: str) -> DataFrame | None:
-        """The batches of an append table whose ids sort before ``batch_id``; None without any."""
-        own = f"{self.location(name)}/{BATCH_PREFIX}{batch_id}"
-        paths = [p for p in self._committed(self.location(name), BATCH_PREFIX) if p < own]
+    def last_batch_before(self, name: str, batch_id: str) -> str | None:
+        """Id of an append table's last batch that sorts before ``batch_id``; None without any."""
+        earlier = [c for c in self._children(self.location(name)) if c.startswith(BATCH_PREFIX) and c < f"{BATCH_PREFIX}{batch_id}"]
+        return next((c.removeprefix(BATCH_PREFIX) for c in reversed(earlier) if self._exists(f"{self.location(name)}/{c}/{SUCCESS}")), None)
+
+    def earlier_batches(self, name: str, batch_id: str, since: str = "") -> DataFrame | None:
+        """The batches of an append table whose ids sort before ``batch_id``, and not before ``since``; None without any."""
+        earlier = [c for c in self._children(self.location(name)) if f"{BATCH_PREFIX}{since}" <= c < f"{BATCH_PREFIX}{batch_id}"]
+        paths = [f"{self.location(name)}/{c}" for c in earlier if self._exists(f"{self.location(name)}/{c}/{SUCCESS}")]
         return self.spark.read.parquet(*paths) if paths else None
 
     def row_count(self, name: str) -> int:

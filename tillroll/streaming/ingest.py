@@ -7,11 +7,15 @@ tables written once per batch id: the records of good uploads, the index of good
 and the quarantine. Re-running a batch replaces its own folders, and the stream's
 checkpoint records progress, so a restart neither loses nor doubles a record. The result
 table (the records of the latest good upload per name) is written from the log once the stream
-has caught up. An upload that an earlier batch recorded is skipped when it is listed again.
+has caught up. An upload that an earlier batch recorded is skipped when it is listed again;
+so that a batch doesn't open the files of all earlier ones for that, every few batches store
+the names and times of the uploads recorded so far.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +30,10 @@ from tillroll.streaming.sources import checkpoint_location, stream_table
 RECORDS = "stream_ingest_records"
 UPLOADS = "stream_ingest_uploads"
 QUARANTINE = "stream_ingest_quarantine"
+RECORDED = "stream_ingest_recorded"
 RESULT = "stream_ingested_invoices"
 RESULT_COLUMNS = ["file_name", "record_number", *RAW_COLUMNS]
+BATCHES_PER_SUMMARY = 16
 
 
 def current_records(store: TableStore) -> DataFrame:
@@ -37,13 +43,32 @@ def current_records(store: TableStore) -> DataFrame:
     return store.read(RECORDS).join(latest, ["file_name", "staged_at"], "left_semi").select(*RESULT_COLUMNS)
 
 
+def recorded_before(store: TableStore, batch_id: int) -> DataFrame | None:
+    """Name and time of the uploads that earlier batches recorded, good or bad; None without any.
+
+    They come from the last summary and the batches since then. Every ``BATCHES_PER_SUMMARY`` batches a new one is stored.
+    """
+    tag = f"{batch_id:012d}"
+    summary = store.last_batch_before(RECORDED, tag)
+    since = summary or ""
+    tables = [store.earlier_batches(name, tag, since) for name in (UPLOADS, QUARANTINE)]
+    if summary is not None:
+        tables.append(store.earlier_batches(RECORDED, tag, since))
+    names = [t.select("file_name", "staged_at") for t in tables if t is not None]
+    if not names:
+        return None
+    recorded = reduce(DataFrame.union, names)
+    if batch_id % BATCHES_PER_SUMMARY == 0:
+        return store.spark.read.parquet(store.append(recorded.distinct(), RECORDED, tag))
+    return recorded
+
+
 def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of upload rows to the ingest tables."""
     tag = f"{batch_id:012d}"
     uploads = batch.dropDuplicates(["file_name", "staged_at"])
-    for recorded in (UPLOADS, QUARANTINE):
-        if (seen := store.earlier_batches(recorded, tag)) is not None:
-            uploads = uploads.join(seen.select("file_name", "staged_at"), ["file_name", "staged_at"], "left_anti")
+    if (recorded := recorded_before(store, batch_id)) is not None:
+        uploads = uploads.join(recorded, ["file_name", "staged_at"], "left_anti")
     # The parsed records feed the quarantine, the log and the index; keep them for the
     # batch's duration instead of parsing the uploads once per output.
     parsed = parse_records(split_records(uploads)).persist()
